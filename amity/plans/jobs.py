@@ -72,7 +72,7 @@ def write_pair_counts(counts: DataFrame, path: str) -> None:
     counts.select(REP.pair_count_line().alias("value")).write.mode("errorifexists").text(path)
 
 
-def rank_saved_pair_counts(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+def rank_saved_pair_counts(spark: SparkSession, path: str | list[str], k: int = 10) -> DataFrame:
     """Stage two: read saved ``a,b<TAB>count`` text and rank it.
 
     Lines whose key or count does not parse are skipped.  Ranking is the
@@ -121,7 +121,7 @@ def write_ranked_users(ranked: DataFrame, path: str) -> None:
     ranked.orderBy("rank").select(line.alias("value")).coalesce(1).write.mode("errorifexists").text(path)
 
 
-def read_ranked_users(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+def read_ranked_users(spark: SparkSession, path: str | list[str], k: int = 10) -> DataFrame:
     """Saved ``id<TAB>AGE:n`` lines as ``rank, user_id, min_friend_age``."""
     kv = REP.read_keyed(spark, path)
     parsed = kv.select(
@@ -149,7 +149,14 @@ def youngest_friend_stages(
     if not stage_done(spark, stage):
         graph = I.load_graph(spark, base_dir)
         write_ranked_users(youngest_friend_ranking(graph, profiles, as_of, k), stage)
-    return FA.attach_addresses(read_ranked_users(spark, stage, k), profiles)
+    return finish_youngest_friend_report(spark, stage, profiles, k)
+
+
+def finish_youngest_friend_report(
+    spark: SparkSession, ranked_path: str | list[str], profiles: DataFrame, k: int = 10
+) -> DataFrame:
+    """Stage two: attach addresses to a saved ranking."""
+    return FA.attach_addresses(read_ranked_users(spark, ranked_path, k), profiles)
 
 
 def run_youngest_friend_report(
