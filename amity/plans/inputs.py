@@ -66,9 +66,22 @@ def pairs_with_degrees(edges_with_degree: DataFrame) -> DataFrame:
     )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a line table read as fewer splits than there are cores.
+
+    A large input already arrives as many splits and is left alone; a small
+    one (a single Parquet row group is one split) would otherwise be parsed
+    by one task while the others wait.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def graph_from_lines(lines: DataFrame) -> Graph:
     """Parse friend lines and save the cleaned edge table."""
-    return Graph(saved(A.with_lister_degree(A.friend_edges_from_lines(lines))))
+    return Graph(saved(A.with_lister_degree(A.friend_edges_from_lines(spread(lines)))))
 
 
 def graph_from_adjacency(adjacency: DataFrame) -> Graph:
@@ -83,7 +96,7 @@ def load_graph(spark: SparkSession, base_dir: str) -> Graph:
 
 def load_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current profile table of the ``profile_lines`` table in ``base_dir``, saved."""
-    return saved(PR.current_profiles(T.profile_lines(spark, base_dir)))
+    return saved(PR.current_profiles(spread(T.profile_lines(spark, base_dir))))
 
 
 def mutual_rows(graph: Graph, pairs: DataFrame | None = None) -> DataFrame:

@@ -374,3 +374,113 @@ def new_friends_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("users_gaining"),
     )
 
+
+
+# -------------------------------------------------------- graph algorithms
+
+
+def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected groups of users, each labelled by its smallest id."""
+    from amity.operators import graph_algorithms as G
+
+    return G.connected_components(I.load_graph(spark, base_dir).edges)
+
+
+def pagerank_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank over who lists whom after exactly 20 rounds."""
+    from amity.operators import graph_algorithms as G
+
+    return G.pagerank(I.load_graph(spark, base_dir).edges, rounds=20)
+
+
+def degrees_of_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shortest two-sided hop count from the top pair's smaller id."""
+    from amity.operators import graph_algorithms as G
+
+    graph = I.load_graph(spark, base_dir)
+    top = top_mutual_pairs(spark, base_dir).where(F.col("rank") == 1).first()
+    source = None if top is None else top["user_a"]
+    return G.hops_from(D.two_sided_edges(graph.pairs), source)
+
+
+def k_core_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Core number of every id with a neighbour."""
+    from amity.operators import graph_algorithms as G
+
+    return G.core_numbers(I.load_graph(spark, base_dir).edges)
+
+
+def label_propagation_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities after five synchronous label-propagation rounds."""
+    from amity.operators import graph_algorithms as G
+
+    return G.label_propagation(I.load_graph(spark, base_dir).pairs, rounds=5)
+
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_friends_of_friends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of every user's second-degree reach."""
+    from amity.operators import approximate as AP
+
+    return AP.second_degree_estimates(I.load_graph(spark, base_dir).edges_with_degree)
+
+
+def approx_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sampled-wedge estimate of the two-sided triangle count."""
+    from amity.operators import approximate as AP
+
+    return AP.triangle_estimate(I.load_graph(spark, base_dir).pairs)
+
+
+def approx_degree_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quantiles of list length across users."""
+    from amity.operators import approximate as AP
+
+    return AP.degree_quantiles(I.load_graph(spark, base_dir).edges_with_degree)
+
+
+def similar_users_by_friends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of users with strongly overlapping friend sets, via MinHash."""
+    from amity.operators import approximate as AP
+
+    return AP.similar_users(I.load_graph(spark, base_dir).edges_with_degree)
+
+
+# --------------------------------------------------------------- learning
+
+LINK_CUTOFF = "2026-03-01"
+
+
+def friend_link_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten predicted new friends per user, learned on the graph before
+    the cutoff date."""
+    from amity.functions.text_rules import file_date
+    from amity.operators import learning as L
+
+    lines = T.friend_lines(spark, base_dir)
+    before = lines.where(file_date(F.col("src_file")) < F.lit(LINK_CUTOFF).cast("date"))
+    training = I.graph_from_lines(before)
+    return L.link_scores(training.pairs, k=TOP_K)
+
+
+def infer_user_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted home state for held-out users and users without a state."""
+    from amity.operators import learning as L
+
+    graph = I.load_graph(spark, base_dir)
+    return L.infer_states(graph.edges.select("user_id"), graph.pairs, graph.edges, I.load_profiles(spark, base_dir))
+
+
+def estimate_age_from_friends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated age for held-out users and users with an unparseable birth date."""
+    from amity.functions import text_rules as R
+    from amity.operators import learning as L
+
+    graph = I.load_graph(spark, base_dir)
+    profiles = I.load_profiles(spark, base_dir)
+    ages = PR.profile_ages(profiles, AS_OF)
+    matched, _, _, y = R.dob_parts(F.col("dob"))
+    parsed = profiles.select("user_id", (matched & (y > 0)).alias("parsed"))
+    return L.estimate_ages(graph.edges.select("user_id"), graph.edges, ages, parsed)
