@@ -484,3 +484,15 @@ def estimate_age_from_friends(spark: SparkSession, base_dir: str) -> DataFrame:
     matched, _, _, y = R.dob_parts(F.col("dob"))
     parsed = profiles.select("user_id", (matched & (y > 0)).alias("parsed"))
     return L.estimate_ages(graph.edges.select("user_id"), graph.edges, ages, parsed)
+
+
+def incremental_adjacency_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The adjacency table built by merging the friend-line files batch by
+    batch in arrival order, as a restartable job would keep it."""
+    from amity.plans import incremental as INC
+    from amity.session import new_work_dir
+
+    work = new_work_dir(spark, "incremental_adjacency_merge")
+    lines = I.spread(T.friend_lines(spark, base_dir))
+    INC.merge_new_files(spark, lines, f"{work}/adjacency", f"{work}/quarantine", f"{work}/log")
+    return INC.stored_adjacency(spark, f"{work}/adjacency")

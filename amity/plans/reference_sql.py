@@ -24,10 +24,13 @@ def available() -> list[str]:
     return sorted(n for n in names if n != BASE)
 
 
-def reference_sql(name: str) -> str:
-    """Complete DuckDB statement for query ``name``."""
-    body = "\n".join(line for line in _read(name).splitlines() if not line.startswith("--"))
+def compose(body: str) -> str:
+    """``body`` (more CTEs starting with a comma, then a SELECT) after the
+    cleaned-input CTEs."""
     base = "\n".join(line for line in _read(BASE).splitlines() if not line.startswith("--"))
-    if body.lstrip().startswith(","):
-        return base.rstrip() + "\n" + body
     return base.rstrip() + "\n" + body
+
+
+def reference_sql(name: str) -> str:
+    """Complete DuckDB statement for query ``name``."""
+    return compose("\n".join(line for line in _read(name).splitlines() if not line.startswith("--")))
