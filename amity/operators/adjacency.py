@@ -100,9 +100,12 @@ def friend_edges_from_lines(lines: DataFrame) -> DataFrame:
     aggregate per map task and then shuffles on both ids, so a hot account's
     listings spread over all reducers.
     """
+    # Null-safe: a plain inequality would let the optimizer infer a
+    # not-null filter on the user id and push a second copy of the whole
+    # line parse below the parse itself.
     return (
         listed_ids(lines)
-        .where(F.col("friend_id") != F.col("user_id"))
+        .where(~F.col("friend_id").eqNullSafe(F.col("user_id")))
         .distinct()
     )
 

@@ -172,17 +172,24 @@ def run_youngest_friend_report(
 # -------------------------------------------------------------- one pair
 
 
-def profiles_for_pair(spark: SparkSession, base_dir: str, x, y) -> DataFrame:
+def profiles_for_pair(
+    spark: SparkSession, base_dir: str, x, y,
+    graph: I.Graph | None = None, profiles: DataFrame | None = None,
+) -> DataFrame:
     """Common friends of one pair with first name and state; the ids may come
     in either order.  Only the two users' listings are read from the saved
-    graph (a filter on the user id), and no global pair table is built."""
+    graph (a filter on the user id), and no global pair table is built.
+
+    ``graph`` and ``profiles`` may be passed when the caller already parsed
+    the tables in ``base_dir``.
+    """
     if x is None or y is None or x == y:
         return spark.createDataFrame([], LABELS_SCHEMA)
     lo, hi = min(int(x), int(y)), max(int(x), int(y))
-    graph = I.load_graph(spark, base_dir)
+    graph = graph or I.load_graph(spark, base_dir)
     small = graph.edges_with_degree.where(F.col("user_id").isin(lo, hi))
     pair = I.pairs_with_degrees(small).where((F.col("user_a") == lo) & (F.col("user_b") == hi))
-    profiles = I.load_profiles(spark, base_dir)
+    profiles = profiles if profiles is not None else I.load_profiles(spark, base_dir)
     return P.mutual_friend_labels(small.select("user_id", "friend_id"), profiles, pair)
 
 

@@ -17,6 +17,7 @@ from amity.operators import degrees as D
 from amity.operators import friend_ages as FA
 from amity.operators import pairs as P
 from amity.operators import profiles as PR
+from amity.operators import ranking
 from amity.operators import requests as RQ
 from amity.operators import triangles as TR
 from amity.plans import inputs as I
@@ -204,10 +205,12 @@ def mutual_friend_labels_all_pairs(spark: SparkSession, base_dir: str) -> DataFr
 def mutual_friend_profiles_for_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names and states of the common friends of the top-ranked pair, asked
     for with the larger id first."""
-    top = top_mutual_pairs(spark, base_dir).where(F.col("rank") == 1).collect()
+    graph = I.load_graph(spark, base_dir)
+    counts = P.mutual_friend_counts(graph.edges, graph.pairs)
+    top = ranking.top_k(counts, 1, [F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b")]).collect()
     if not top:
         return J.profiles_for_pair(spark, base_dir, None, None)
-    return J.profiles_for_pair(spark, base_dir, top[0]["user_b"], top[0]["user_a"])
+    return J.profiles_for_pair(spark, base_dir, top[0]["user_b"], top[0]["user_a"], graph=graph)
 
 
 def mutual_friend_profiles_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
