@@ -105,3 +105,22 @@ def test_similar_users_by_friends_quality(spark, graph):
     assert all(a < b for a, b in got)
     assert all(exact.get(p, 0.0) >= 0.3 for p in got)
     assert all(abs(v - exact.get(p, 0.0)) <= 0.1 for p, v in got.items())
+
+
+@pytest.mark.parametrize("max_bucket", [3, 10])
+def test_similar_users_with_split_buckets(spark, graph, max_bucket):
+    """Small bucket bounds force the splitting of popular buckets; results
+    stay exact similarities and the strong pairs are still found."""
+    from amity.operators import approximate as AP
+    from amity.plans import inputs as I
+
+    base, lists, _ = graph
+    exact = B.jaccard_pairs(lists)
+    edges = I.load_graph(spark, base).edges_with_degree
+    got = {(r.user_a, r.user_b): r.jaccard_estimate
+           for r in AP.similar_users(edges, max_bucket=max_bucket).collect()}
+    strong = [p for p, j in exact.items() if j >= 0.6]
+    if strong:
+        assert sum(p in got for p in strong) >= 0.95 * len(strong)
+    assert all(exact.get(p, 0.0) >= 0.3 for p in got)
+    assert all(abs(v - exact.get(p, 0.0)) <= 1e-9 for p, v in got.items())
