@@ -367,8 +367,8 @@ def new_friends_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file date, the listings first seen that day and the users gaining them."""
     from amity.functions.text_rules import file_date
 
-    listed = A.listed_ids(T.friend_lines(spark, base_dir), "src_file").where(
-        F.col("friend_id") != F.col("user_id")
+    listed = A.listed_ids(I.spread(T.friend_lines(spark, base_dir)), "src_file").where(
+        ~F.col("friend_id").eqNullSafe(F.col("user_id"))
     )
     dated = listed.select("user_id", "friend_id", file_date(F.col("src_file")).alias("day"))
     first = dated.groupBy("user_id", "friend_id").agg(F.min("day").alias("day"))
