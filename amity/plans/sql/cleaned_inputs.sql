@@ -1,5 +1,5 @@
 -- Cleaning rules for the three raw line tables, in DuckDB SQL.
--- Every reference query starts with these common table expressions; the
+-- Every DuckDB statement of a query starts with these common table expressions; the
 -- query's own file continues the WITH clause or starts its final SELECT.
 WITH fl_body AS (
   SELECT src_file, line_no, line, file_time,

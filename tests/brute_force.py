@@ -1,4 +1,4 @@
-"""Plain-Python reference answers for the graph algorithms.
+"""Plain-Python answers for the graph algorithms, to check the Spark plans.
 
 Edges come from the DuckDB statement of the cleaning rules, so these checks
 share nothing with the Spark plans but the rules' text.
