@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity import session
-from amity.llm import language_id, license_scan, main_text, packing, streaming_bpe, token_files
+from amity.llm import language_id, license_scan, main_text, packing, streaming_bpe, token_files, vector_duplicates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,9 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     pages = main_text.extract_main_text(_table(spark, base_dir, "pages"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors of one label with a cosine of 0.98 or more: links and group of each, and which one of a group to keep."""
+    linked = vector_duplicates.link_vectors(_table(spark, base_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
