@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity import session
-from amity.llm import language_id, license_scan, main_text, packing, streaming_bpe, token_files, vector_duplicates
+from amity.llm import language_id, license_scan, main_text, packing, streaming_bpe, text_duplicates, token_files, vector_duplicates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,9 @@ def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vectors of one label with a cosine of 0.98 or more: links and group of each, and which one of a group to keep."""
     linked = vector_duplicates.link_vectors(_table(spark, base_dir, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def linked_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that share three quarters of their word shingles: the group of each, and which one to keep."""
+    linked = text_duplicates.link_texts(_table(spark, base_dir, "documents"))
+    return linked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

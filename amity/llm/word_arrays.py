@@ -135,6 +135,11 @@ def run_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, _run_hashes(_prefix_sums(words.hash), starts, starts + length)
 
 
+def sequence_hashes(words: Words, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of words from ``first`` up to ``after`` (word indexes)."""
+    return _run_hashes(_prefix_sums(words.hash), first, after)
+
+
 def cut_before_spaces(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into parts in front of each run of white space.
 
