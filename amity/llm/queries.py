@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity import session
-from amity.llm import language_id, license_scan, main_text, packing, streaming_bpe, text_duplicates, token_files, vector_duplicates
+from amity.llm import language_id, license_scan, main_text, packing, repeated_passages, streaming_bpe, text_duplicates, token_files, vector_duplicates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -105,3 +105,10 @@ def linked_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that share three quarters of their word shingles: the group of each, and which one to keep."""
     linked = text_duplicates.link_texts(_table(spark, base_dir, "documents"))
     return linked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def unrepeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier: word counts and a digest of the kept words."""
+    docs = repeated_passages.remove_repeated_passages(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    kept_sha256 = F.sha2("passages.kept", 256).alias("kept_sha256")
+    return docs.select("doc_id", "passages.n_words", "passages.n_removed", kept_sha256)
