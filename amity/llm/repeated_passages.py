@@ -27,13 +27,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amity.llm.saved import save
+from amity.llm.saved import mark_if_small, save
 from amity.llm.word_arrays import NOT_SPACE, Words, find_words, group_bounds, mix, run_hashes, sequence_hashes, text_blocks
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 6
-#: A table of up to so many rows may be sent to every executor; a larger one is joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
 
 _NOTED = "doc_id long, n_words long, key1 long, key2 long, phrases array<struct<phrase long, first_word int, again boolean>>"
 
@@ -126,11 +124,6 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """Mark a saved table for broadcast if it has few rows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Documents with words to remove: doc_id, ``whole`` if all are, else ``starts``, the first words of repeated windows."""
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
@@ -148,7 +141,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     located = phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_list("first_word").alias("phrases"))
     located = save(located.join(copies, "doc_id", "left_anti"), "recurring_phrases")
 
-    windows = docs.join(_small(located), "doc_id").select("doc_id", "text", "phrases")
+    windows = docs.join(mark_if_small(located), "doc_id").select("doc_id", "text", "phrases")
     windows = windows.mapInArrow(_windows, "window long, doc_id long, first_word int")
     place = F.struct("doc_id", "first_word")
     earliest = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
@@ -194,6 +187,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with a struct ``passages``: what ``kept_words`` says of its text."""
     repeated = save(repeated_windows(docs), "repeated_windows")
     marks = repeated.select(F.col("doc_id").alias("_marked_id"), F.struct("whole", "starts").alias("_marks"))
-    joined = docs.join(_small(marks), docs["doc_id"] == F.col("_marked_id"), "left")
+    joined = docs.join(mark_if_small(marks), docs["doc_id"] == F.col("_marked_id"), "left")
     passages = kept_words(docs["text"], F.coalesce("_marks.whole", F.lit(False)), F.col("_marks.starts"))
     return joined.select(*[docs[name] for name in docs.columns], passages.alias("passages"))

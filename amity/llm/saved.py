@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from amity import session
 
+#: A table of up to so many rows of a few numbers may be sent to every executor; a larger one is joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
 
 def save(table: DataFrame, name: str) -> DataFrame:
     """Write a table to a fresh folder under ``spark.checkpoint.dir`` and read it back.
@@ -17,3 +21,8 @@ def save(table: DataFrame, name: str) -> DataFrame:
     folder = session.new_work_dir(spark, name)
     table.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
+
+
+def mark_if_small(saved: DataFrame) -> DataFrame:
+    """Mark a saved table for broadcast if it has at most ``BROADCAST_ROWS`` rows."""
+    return F.broadcast(saved) if saved.count() <= BROADCAST_ROWS else saved
