@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An id is 1 to 18 ASCII digits once surrounding spaces are trimmed; leading
-# zeros are allowed.  Eighteen digits always fit in a signed 64-bit integer.
-ID_PATTERN = r"^[0-9]{1,18}$"
+# zeros are allowed.  ``\z`` is the absolute end: ``$`` would also match before a
+# final line end.  Eighteen digits always fit in a signed 64-bit integer.
+ID_PATTERN = r"^[0-9]{1,18}\z"
 
 # A birth date starts with month/day/year, with 1-2, 1-2 and 1-4 ASCII
 # digits; anything may follow and nothing may precede.
@@ -67,12 +68,12 @@ def is_id_token(token: Column) -> Column:
 
 def id_value(token: Column) -> Column:
     """The id of a valid token as bigint, else null."""
-    return F.when(is_id_token(token), F.trim(token).cast("bigint"))
+    return F.when(is_id_token(token), F.trim(token).try_cast("bigint"))
 
 
 def valid_id_pieces(pieces: Column) -> Column:
     """Ids of the valid pieces of an array of tokens, in order."""
-    return F.transform(F.filter(pieces, is_id_token), lambda p: F.trim(p).cast("bigint"))
+    return F.transform(F.filter(pieces, is_id_token), lambda p: F.trim(p).try_cast("bigint"))
 
 
 def invalid_pieces(pieces: Column) -> Column:

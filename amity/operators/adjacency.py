@@ -131,7 +131,7 @@ def friend_line_rejects(lines: DataFrame) -> DataFrame:
     One row per distinct ``(src_file, line_no)``; ``reason`` is ``fields``,
     ``user_id`` or ``friend_id`` (kept, but some pieces dropped).
     """
-    parsed = parse_friend_lines(lines.dropDuplicates(["src_file", "line_no"]))
+    parsed = parse_friend_lines(lines)
     reason = (
         F.when(F.col("n_fields") != 2, F.lit(REASON_FIELDS))
         .when(F.col("user_id").isNull(), F.lit(REASON_USER_ID))
@@ -148,6 +148,7 @@ def friend_line_rejects(lines: DataFrame) -> DataFrame:
             "line",
         )
         .where(F.col("reason").isNotNull())
+        .dropDuplicates(["src_file", "line_no"])
     )
 
 

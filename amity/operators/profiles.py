@@ -76,11 +76,11 @@ def current_profiles(lines: DataFrame) -> DataFrame:
 
 def profile_line_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines, one per distinct ``(src_file, line_no)``."""
-    parsed = parse_profile_lines(lines.dropDuplicates(["src_file", "line_no"]))
+    parsed = parse_profile_lines(lines)
     reason = F.when(F.col("n_fields") != 10, F.lit(REASON_FIELDS)).otherwise(F.lit(REASON_USER_ID))
     return parsed.where(~F.col("valid")).select(
         "src_file", "line_no", reason.alias("reason"), F.col("n_fields").cast("int"), "line"
-    )
+    ).dropDuplicates(["src_file", "line_no"])
 
 
 def profile_version_counts(lines: DataFrame) -> DataFrame:

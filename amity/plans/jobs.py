@@ -15,6 +15,8 @@ it.  Report writers fail when the output folder exists.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
@@ -24,7 +26,7 @@ from amity.operators import pairs as P
 from amity.operators import profiles as PR
 from amity.operators import ranking
 from amity.plans import inputs as I
-from amity.session import new_work_dir
+from amity.session import child_dirs, new_work_dir
 from amity.sources import reports as REP
 from amity.sources import tables as T
 
@@ -51,6 +53,21 @@ LABELS_SCHEMA = T_.StructType(
 )
 
 
+def finished_stage(spark: SparkSession, stage: str) -> str | None:
+    """The folder of a stage's finished attempt, if there is one.
+
+    Each attempt writes to a folder of its own inside ``stage``, so one that was
+    stopped halfway neither blocks the next attempt nor is taken for a result.
+    """
+    attempts = (f"{stage}/{name}" for name in child_dirs(spark, stage))
+    return next((path for path in attempts if stage_done(spark, path)), None)
+
+
+def new_attempt(stage: str) -> str:
+    """A folder for one attempt at a stage."""
+    return f"{stage}/{uuid.uuid4().hex}"
+
+
 def stage_done(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
     jvm = spark.sparkContext._jvm
@@ -96,10 +113,12 @@ def top_mutual_pairs_stages(
     """Run (or resume) the two stages and return the ranked pairs."""
     work = work_dir or new_work_dir(spark, "top_mutual_pairs")
     stage = f"{work}/{PAIR_COUNTS_STAGE}"
-    if not stage_done(spark, stage):
+    finished = finished_stage(spark, stage)
+    if not finished:
+        finished = new_attempt(stage)
         graph = I.graph_from_lines(_read_lines(spark, friend_lines_path))
-        write_pair_counts(P.mutual_friend_counts(graph.edges, graph.pairs), stage)
-    return rank_saved_pair_counts(spark, stage, k)
+        write_pair_counts(P.mutual_friend_counts(graph.edges, graph.pairs), finished)
+    return rank_saved_pair_counts(spark, finished, k)
 
 
 def run_top_mutual_pairs(
@@ -146,10 +165,12 @@ def youngest_friend_stages(
     work = work_dir or new_work_dir(spark, "youngest_friend")
     stage = f"{work}/{RANKED_STAGE}"
     profiles = I.load_profiles(spark, base_dir)
-    if not stage_done(spark, stage):
+    finished = finished_stage(spark, stage)
+    if not finished:
+        finished = new_attempt(stage)
         graph = I.load_graph(spark, base_dir)
-        write_ranked_users(youngest_friend_ranking(graph, profiles, as_of, k), stage)
-    return finish_youngest_friend_report(spark, stage, profiles, k)
+        write_ranked_users(youngest_friend_ranking(graph, profiles, as_of, k), finished)
+    return finish_youngest_friend_report(spark, finished, profiles, k)
 
 
 def finish_youngest_friend_report(

@@ -34,7 +34,7 @@ TOP_K = 10
 
 def clean_adjacency(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned graph table: one merged, sorted friend list per user."""
-    return I.load_graph(spark, base_dir).adjacency()
+    return A.clean_adjacency(T.friend_lines(spark, base_dir))
 
 
 def friend_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

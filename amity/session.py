@@ -13,11 +13,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  Adaptive execution coalesces small shuffle
-# partitions and splits skewed ones (hot accounts); timestamps are UTC.
+# partitions and splits skewed ones (hot accounts); timestamps are UTC.  The
+# optimizer underestimates saved tables, so only adaptive execution, which
+# knows what a stage has written, may decide to broadcast a side by its size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 import brute_force as B
+from amity.operators import graph_algorithms as GA
 from amity.plans import queries as Q
 from test_against_sql import folder_path
 
@@ -107,20 +108,19 @@ def test_similar_users_by_friends_quality(spark, graph):
     assert all(abs(v - exact.get(p, 0.0)) <= 0.1 for p, v in got.items())
 
 
-@pytest.mark.parametrize("max_bucket", [3, 10])
-def test_similar_users_with_split_buckets(spark, graph, max_bucket):
-    """Small bucket bounds force the splitting of popular buckets; results
-    stay exact similarities and the strong pairs are still found."""
-    from amity.operators import approximate as AP
-    from amity.plans import inputs as I
-
+def test_similar_users_misses_no_pair(spark, graph):
+    """Every pair of similar lists is found, and its similarity is exact."""
     base, lists, _ = graph
     exact = B.jaccard_pairs(lists)
-    edges = I.load_graph(spark, base).edges_with_degree
-    got = {(r.user_a, r.user_b): r.jaccard_estimate
-           for r in AP.similar_users(edges, max_bucket=max_bucket).collect()}
-    strong = [p for p, j in exact.items() if j >= 0.6]
-    if strong:
-        assert sum(p in got for p in strong) >= 0.95 * len(strong)
-    assert all(exact.get(p, 0.0) >= 0.3 for p in got)
-    assert all(abs(v - exact.get(p, 0.0)) <= 1e-9 for p, v in got.items())
+    got = {(r.user_a, r.user_b): r.jaccard_estimate for r in Q.similar_users_by_friends(spark, base).collect()}
+    assert {p for p, j in exact.items() if j >= 0.6} == set(got)
+    assert all(abs(v - exact[p]) <= 1e-9 for p, v in got.items())
+
+
+def test_long_chain_is_followed_to_its_end(spark):
+    """Components, hops and cores of a chain that takes many rounds."""
+    chain = [(i, i + 1) for i in range(1, 31)]
+    edges = spark.createDataFrame(chain + [(b, a) for a, b in chain], "user_id long, friend_id long").coalesce(1)
+    assert {r.component_id for r in GA.connected_components(edges).collect()} == {1}
+    assert {r.user_id: r.hops for r in GA.hops_from(edges, 1).collect()} == {i: i - 1 for i in range(1, 32)}
+    assert {r.core for r in GA.core_numbers(edges).collect()} == {1}
