@@ -26,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from amity.llm.saved import mark_if_small, save
 from amity.llm.word_arrays import NOT_SPACE, Words, find_words, group_bounds, mix, run_hashes, sequence_hashes, text_blocks
@@ -124,8 +125,20 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Documents with words to remove: doc_id, ``whole`` if all are, else ``starts``, the first words of repeated windows."""
+@F.pandas_udf(ArrayType(IntegerType()))
+def _stretches(starts: pd.Series) -> pd.Series:
+    """Join windows that touch: the first word of each stretch and the one after its last, in turn."""
+
+    def join(own: np.ndarray) -> np.ndarray:
+        own = np.sort(own)
+        gaps = np.flatnonzero(np.diff(own) > WINDOW_WORDS)
+        return np.stack([own[np.append(0, gaps + 1)], own[np.append(gaps, -1)] + WINDOW_WORDS], axis=1).ravel()
+
+    return starts.map(join)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Documents with words to remove: doc_id, ``whole`` if all are, else ``stretches``, bounds of what goes, in turn."""
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     noted = save(docs.mapInArrow(_note, _NOTED).filter(f"n_words >= {WINDOW_WORDS}"), "noted_phrases")
     same = ["n_words", "key1", "key2"]
@@ -141,30 +154,28 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     located = phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_list("first_word").alias("phrases"))
     located = save(located.join(copies, "doc_id", "left_anti"), "recurring_phrases")
 
-    windows = docs.join(mark_if_small(located), "doc_id").select("doc_id", "text", "phrases")
+    windows = docs.join(mark_if_small(located, "phrases"), "doc_id").select("doc_id", "text", "phrases")
     windows = windows.mapInArrow(_windows, "window long, doc_id long, first_word int")
     place = F.struct("doc_id", "first_word")
     earliest = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
     earliest = earliest.filter("earliest < latest").select("window", "earliest")
     later = windows.join(earliest, "window").filter(place > F.col("earliest"))
-    starts = later.groupBy("doc_id").agg(F.collect_list("first_word").alias("starts"))
-    return starts.select("doc_id", F.lit(False).alias("whole"), "starts").union(
+    stretches = later.groupBy("doc_id").agg(_stretches(F.collect_list("first_word")).alias("stretches"))
+    return stretches.select("doc_id", F.lit(False).alias("whole"), "stretches").union(
         copies.select("doc_id", F.lit(True), F.array().cast("array<int>"))
     )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the marked words out of each text (text, whole, starts)."""
+    """Cut the marked words out of each text (text, whole, stretches)."""
     for batch in batches:
         rows = []
-        for text, whole, starts in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+        for text, whole, stretches in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
             words = (text or "").encode("utf-8", "surrogatepass").split()
             kept = [] if whole else words
-            if starts:
-                marks = np.zeros(len(words) + 1, dtype=np.int64)
-                np.add.at(marks, starts, 1)
-                np.add.at(marks, np.array(starts) + WINDOW_WORDS, -1)
-                kept = [word for word, marked in zip(words, np.cumsum(marks).tolist(), strict=False) if not marked]
+            if stretches:
+                begins, ends = [0, *stretches[1::2]], [*stretches[::2], len(words)]
+                kept = [word for a, b in zip(begins, ends, strict=True) for word in words[a:b]]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
         yield pa.RecordBatch.from_pylist(
             [{"n_words": a, "n_removed": b, "kept": c} for a, b, c in rows],
@@ -172,21 +183,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def kept_words(text: Column, whole: Column, starts: Column) -> Column:
+def kept_words(text: Column, whole: Column, stretches: Column) -> Column:
     """A struct: ``n_words``, ``n_removed`` and ``kept``, the words that stay with one space between them."""
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pd.Series, wholes: pd.Series, all_starts: pd.Series) -> pd.DataFrame:
-        columns = [pa.array(texts, pa.string()), pa.array(wholes, pa.bool_()), pa.array(all_starts, pa.list_(pa.int32()))]
-        return pa.Table.from_batches(_cut([pa.record_batch(columns, names=["text", "whole", "starts"])])).to_pandas()
+    def cut(texts: pd.Series, wholes: pd.Series, all_stretches: pd.Series) -> pd.DataFrame:
+        columns = [pa.array(texts, pa.string()), pa.array(wholes, pa.bool_()), pa.array(all_stretches, pa.list_(pa.int32()))]
+        return pa.Table.from_batches(_cut([pa.record_batch(columns, names=["text", "whole", "stretches"])])).to_pandas()
 
-    return cut(text, whole, starts)
+    return cut(text, whole, stretches)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with a struct ``passages``: what ``kept_words`` says of its text."""
-    repeated = save(repeated_windows(docs), "repeated_windows")
-    marks = repeated.select(F.col("doc_id").alias("_marked_id"), F.struct("whole", "starts").alias("_marks"))
-    joined = docs.join(mark_if_small(marks), docs["doc_id"] == F.col("_marked_id"), "left")
-    passages = kept_words(docs["text"], F.coalesce("_marks.whole", F.lit(False)), F.col("_marks.starts"))
+    repeated = save(repeated_stretches(docs), "repeated_stretches")
+    marks = repeated.select(F.col("doc_id").alias("_marked_id"), F.col("whole").alias("_whole"), F.col("stretches").alias("_cut"))
+    joined = docs.join(mark_if_small(marks, "_cut"), docs["doc_id"] == F.col("_marked_id"), "left")
+    passages = kept_words(docs["text"], F.coalesce("_whole", F.lit(False)), F.col("_cut"))
     return joined.select(*[docs[name] for name in docs.columns], passages.alias("passages"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from amity import session
 
-#: A table of up to so many rows of a few numbers may be sent to every executor; a larger one is joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+#: A table of up to so many numbers (80 MB) may be sent to every executor; a larger one is joined by a shuffle.
+BROADCAST_NUMBERS = 10_000_000
 
 
 def save(table: DataFrame, name: str) -> DataFrame:
@@ -23,6 +23,10 @@ def save(table: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder)
 
 
-def mark_if_small(saved: DataFrame) -> DataFrame:
-    """Mark a saved table for broadcast if it has at most ``BROADCAST_ROWS`` rows."""
-    return F.broadcast(saved) if saved.count() <= BROADCAST_ROWS else saved
+def mark_if_small(saved: DataFrame, array: str | None = None) -> DataFrame:
+    """Mark a saved table for broadcast if it holds at most ``BROADCAST_NUMBERS`` numbers.
+
+    Its columns are numbers, but for ``array``, the name of one that holds many.
+    """
+    numbers = F.lit(len(saved.columns)) + (F.greatest(F.size(array), F.lit(0)) if array else 0)
+    return F.broadcast(saved) if (saved.agg(F.sum(numbers)).first()[0] or 0) <= BROADCAST_NUMBERS else saved
