@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amity.llm.saved import in_short_batches
 from amity.llm.word_arrays import Texts, text_blocks
 
 UNKNOWN = "und"
@@ -140,7 +141,7 @@ class LanguageModel(NamedTuple):
 
 def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """Prototypes of the languages in ``labelled`` (doc_id, text, lang)."""
-    labelled = labelled.select("doc_id", "text", "lang").filter("lang is not null")
+    labelled = in_short_batches(labelled.select("doc_id", "text", "lang")).filter("lang is not null")
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     if not counts:
         return LanguageModel([], np.zeros((0, DIMENSIONS), dtype=np.float32))

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from amity.llm.saved import in_short_batches
 from amity.llm.word_arrays import LETTERS_AND_DIGITS, Words, find_words, group_bounds, text_blocks
 
 #: Names of licences as running text has them.
@@ -232,7 +233,7 @@ def scan_licenses(
                 names=["doc_id", "n_words", "places", "spans"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(scan, FOUND)
+    return in_short_batches(docs.select("doc_id", "text")).mapInArrow(scan, FOUND)
 
 
 _PLACE = pa.struct({"label": pa.string(), "first_word": pa.int64()})

@@ -21,6 +21,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from amity.llm.saved import in_short_batches
+
 #: Lines in a window, and characters that it holds at the surge and the dive.
 WINDOW_LINES = 3
 WINDOW_CHARACTERS = 80
@@ -155,4 +157,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts = pa.array([main_text(html.as_py()) for html in some.column(2)], pa.string())
                 yield pa.record_batch([some.column(0), some.column(1), texts], names=["page_id", "url", "text"])
 
-    return pages.select("page_id", "url", "html").mapInArrow(extract, "page_id long, url string, text string")
+    return in_short_batches(pages.select("page_id", "url", "html")).mapInArrow(extract, "page_id long, url string, text string")

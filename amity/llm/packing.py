@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.llm.piece_encoder import encoder
-from amity.llm.saved import save
+from amity.llm.saved import in_short_batches, save
 
 #: Open sequences of a task.
 OPEN_SEQUENCES = 64
@@ -143,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
 
         return merge
 
-    packed = save(docs.select("doc_id", "text").mapInArrow(first_level, _OPEN), "packed")
+    packed = save(in_short_batches(docs.select("doc_id", "text")).mapInArrow(first_level, _OPEN), "packed")
     done, level = packed.filter("closed"), 0
     left = packed.filter("not closed")
     parts = (left.agg(F.max("part")).first()[0] or 0) + 1

@@ -31,7 +31,7 @@ _PIECES = regex.compile(
 )
 
 #: Parts, and pieces, remembered by one process at most, and characters of the longest that is; the rest is encoded again.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 REMEMBERED_LENGTH = 60
 
 

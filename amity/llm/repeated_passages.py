@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from amity.llm.saved import mark_if_small, save
+from amity.llm.saved import in_short_batches, mark_if_small, save
 from amity.llm.word_arrays import NOT_SPACE, Words, find_words, group_bounds, mix, run_hashes, sequence_hashes, text_blocks
 
 WINDOW_WORDS = 20
@@ -139,7 +139,7 @@ def _stretches(starts: pd.Series) -> pd.Series:
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """Documents with words to remove: doc_id, ``whole`` if all are, else ``stretches``, bounds of what goes, in turn."""
-    docs = docs.select("doc_id", "text").filter("doc_id is not null")
+    docs = in_short_batches(docs.select("doc_id", "text")).filter("doc_id is not null")
     noted = save(docs.mapInArrow(_note, _NOTED).filter(f"n_words >= {WINDOW_WORDS}"), "noted_phrases")
     same = ["n_words", "key1", "key2"]
     firsts = noted.groupBy(same).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")

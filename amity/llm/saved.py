@@ -10,6 +10,15 @@ from amity import session
 #: A table of up to so many numbers (80 MB) may be sent to every executor; a larger one is joined by a shuffle.
 BROADCAST_NUMBERS = 10_000_000
 
+#: Rows that a Python task gets at once.
+BATCH_ROWS = 1000
+
+
+def in_short_batches(table: DataFrame) -> DataFrame:
+    """Have Python tasks get few rows at once: texts can be long, and a batch must fit into memory several times."""
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return table
+
 
 def save(table: DataFrame, name: str) -> DataFrame:
     """Write a table to a fresh folder under ``spark.checkpoint.dir`` and read it back.

@@ -30,6 +30,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from amity.llm.piece_encoder import WHITE_SPACE, Remembered, byte_letters
+from amity.llm.saved import in_short_batches
 from amity.llm.word_arrays import cut_before_spaces, distinct_parts, group_bounds, text_blocks
 
 #: Bytes of text that are cut and looked up at a time.
@@ -227,7 +228,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     done, held = done + len(held), []
             yield _batch(batch.column(0).slice(done), held)
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, ids binary, decoded string")
+    return in_short_batches(docs.select("doc_id", "text")).mapInArrow(rows, "doc_id long, ids binary, decoded string")
 
 
 def _batch(doc_ids: pa.Array, rows: list[tuple[bytes, str]]) -> pa.RecordBatch:

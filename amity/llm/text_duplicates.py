@@ -18,6 +18,7 @@ be unique; rows that share one stay apart and each get the group of their own te
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.llm.components import connected_components
-from amity.llm.saved import save
+from amity.llm.saved import in_short_batches, save
 from amity.llm.super_minhash import signatures
 from amity.llm.word_arrays import NOT_SPACE, Texts, find_words, group_bounds, mix, run_hashes, sequence_hashes, text_blocks
 
@@ -36,10 +37,12 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_VALUES = 32, 4
 #: Share of equal signature bytes from which a pair is verified, some four deviations below what similar texts have.
 PLAUSIBLE = 0.58
+#: Sets of up to so many shingles travel with their signature, so that a pair of them is decided on the spot.
+CARRIED_SHINGLES = 100
 #: Classes of a bucket that are compared with each other at once.
 BLOCK_CLASSES = 2000
 
-_SETS = "doc_id long, n_shingles long, key1 long, key2 long, signature binary, bands array<long>"
+_SETS = "doc_id long, n_shingles long, key1 long, key2 long, signature binary, small_set binary, bands array<long>"
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -77,12 +80,21 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array((totals[bounds[1:]] - totals[bounds[:-1]]).view(np.int64)),
                     pa.array((others[bounds[1:]] - others[bounds[:-1]]).view(np.int64)),
                     pa.array([row.tobytes() for row in mix(values).astype(np.uint8)], pa.binary()),
+                    pa.array(
+                        [hashes[a:b].tobytes() if b - a <= CARRIED_SHINGLES else None for a, b in pairwise(bounds.tolist())],
+                        pa.binary(),
+                    ),
                     pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), bands.ravel().view(np.int64)),
                 ],
                 names=[column.split()[0] for column in _SETS.split(", ")],
             )
 
 
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared)
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs (a, b, text_a, text_b) whose full sets are similar enough."""
 
@@ -94,22 +106,30 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         similar = []
         for x, y in zip(sets(batch.column(2)), sets(batch.column(3)), strict=True):
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            similar.append(100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared))
+            similar.append(_similar(x, y))
         yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
 
 def _plausible(table: pa.Table) -> pa.Table:
-    """Pairs of one bucket, or of two blocks of it, that are in different groups and may be similar."""
+    """Pairs of one bucket, or of two blocks of it, that are in different groups and may be similar.
+
+    Two classes may share several buckets; the first one of them settles the pair.
+    """
     ids, groups, sizes = (table[name].to_numpy() for name in ("id", "component", "n_shingles"))
     blocks, two = table["block"].to_numpy(), table["first"][0].as_py() != table["second"][0].as_py()
     signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    sets = [None if own is None else np.frombuffer(own, np.uint64) for own in table["small_set"].to_pylist()]
+    band = table["number"][0].as_py()
     found = [np.zeros((2, 0), dtype=np.int64)]
     for i in range(len(ids) - 1):
         j = np.arange(i + 1, len(ids))
         small, large = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
         j = j[(groups[j] != groups[i]) & (100 * small >= SIMILAR_PERCENT * large) & ((blocks[j] != blocks[i]) | (not two))]
-        j = j[(signature[j] == signature[i]).mean(axis=1) >= PLAUSIBLE]
+        equal = signature[j] == signature[i]
+        kept = equal.mean(axis=1) >= PLAUSIBLE
+        kept &= equal.reshape(-1, BANDS, BAND_VALUES).all(axis=2).argmax(axis=1) == band
+        j = j[kept]
+        j = j[[sets[i] is None or sets[k] is None or _similar(sets[i], sets[k]) for k in j.tolist()]] if len(j) else j
         found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
     a, b = np.concatenate(found, axis=1)
     return pa.table({"a": a, "b": b})
@@ -120,7 +140,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest doc_id that links lead to, the document's own included.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_short_batches(docs.select("doc_id", "text"))
     sets = save(docs.mapInArrow(_describe, _SETS), "text_sets")
     usable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     same = ["n_shingles", "key1", "key2"]
@@ -129,7 +149,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     # A class is looked up by its smallest document, so signatures needn't be grouped.
     firsts = classes.select(F.col("id").alias("doc_id"), *same)
     firsts = sets.join(firsts, ["doc_id", *same], "left_semi").withColumnRenamed("doc_id", "id")
-    rows = firsts.select("id", "n_shingles", F.explode("bands").alias("band"))
+    rows = firsts.select("id", "n_shingles", F.posexplode("bands").alias("number", "band"))
     pivots = rows.groupBy("band").agg(F.min_by(F.struct("id", "n_shingles"), "id").alias("pivot"), F.count("*").alias("n"))
     pivots = pivots.filter("n > 1").select("band", "pivot", "n")
     buckets = save(rows.join(pivots, "band"), "text_buckets")
@@ -147,11 +167,11 @@ def link_texts(docs: DataFrame) -> DataFrame:
     links = save(verified(pairs), "text_links")
 
     grouped = buckets.join(connected_components(links), "id", "left")
-    grouped = grouped.select("band", "id", "n_shingles", "n", F.coalesce("component", "id").alias("component"))
+    grouped = grouped.select("band", "number", "id", "n_shingles", "n", F.coalesce("component", "id").alias("component"))
     several = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_buckets = grouped.join(several.filter("low < high").select("band"), "band")
     blocks = F.ceil(F.col("n") / BLOCK_CLASSES)
-    open_buckets = open_buckets.join(firsts.select("id", "signature"), "id")
+    open_buckets = open_buckets.join(firsts.select("id", "signature", "small_set"), "id")
     open_buckets = open_buckets.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
     open_buckets = open_buckets.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     open_buckets = open_buckets.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
@@ -159,6 +179,6 @@ def link_texts(docs: DataFrame) -> DataFrame:
     links = links.union(verified(more))
 
     groups = connected_components(links)
-    members = sets.drop("signature", "bands").join(classes, same, "left").join(groups, "id", "left")
+    members = sets.drop("signature", "small_set", "bands").join(classes, same, "left").join(groups, "id", "left")
     component = F.when(usable, F.coalesce("component", "id")).otherwise(F.col("doc_id"))
     return members.select("doc_id", "n_shingles", component.alias("component_id"))

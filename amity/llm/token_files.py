@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from amity.llm.elias_fano import EliasFano, encode
 from amity.llm.piece_encoder import encoder
+from amity.llm.saved import in_short_batches
 
 #: A file is closed when it holds so many ids.
 FILE_TOKENS = 4_000_000
@@ -120,7 +121,7 @@ def write_token_files(
 
     Fails if ``folder`` exists.
     """
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = in_short_batches(docs.select("doc_id", "text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(_write_files(end_id, tokenizer_file, file_tokens), _FILES).write.option(
         "compression", "zstd"
     ).parquet(folder)
