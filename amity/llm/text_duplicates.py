@@ -37,12 +37,12 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_VALUES = 32, 4
 #: Share of equal signature bytes from which a pair is verified, some four deviations below what similar texts have.
 PLAUSIBLE = 0.58
-#: Sets of up to so many shingles travel with their signature, so that a pair of them is decided on the spot.
-CARRIED_SHINGLES = 100
+#: Sets of up to so many shingles travel to the buckets that need them, so that a pair of them is decided on the spot.
+CARRIED_SHINGLES = 2000
 #: Classes of a bucket that are compared with each other at once.
 BLOCK_CLASSES = 2000
 
-_SETS = "doc_id long, n_shingles long, key1 long, key2 long, signature binary, small_set binary, bands array<long>"
+_SETS = "doc_id long, n_shingles long, key1 long, key2 long, signature binary, bands array<long>"
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -80,16 +80,24 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array((totals[bounds[1:]] - totals[bounds[:-1]]).view(np.int64)),
                     pa.array((others[bounds[1:]] - others[bounds[:-1]]).view(np.int64)),
                     pa.array([row.tobytes() for row in mix(values).astype(np.uint8)], pa.binary()),
-                    pa.array(
-                        [hashes[a:b].tobytes() if b - a <= CARRIED_SHINGLES else None for a, b in pairwise(bounds.tolist())],
-                        pa.binary(),
-                    ),
                     pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), bands.ravel().view(np.int64)),
                 ],
                 names=[column.split()[0] for column in _SETS.split(", ")],
             )
 
 
+def _small_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of texts (id, text) that have few enough shingles to carry."""
+    for batch in batches:
+        for texts in text_blocks(batch.column(1)):
+            n = len(texts.bounds) - 1
+            owner, hashes = shingles(texts)
+            bounds = group_bounds(owner, n).tolist()
+            sets = [hashes[a:b].tobytes() if b - a <= CARRIED_SHINGLES else None for a, b in pairwise(bounds)]
+            ids = batch.column(0).slice(texts.first_row, n)
+            yield pa.record_batch([ids, pa.array(sets, pa.binary())], names=["id", "small_set"])
+
+
 def _similar(x: np.ndarray, y: np.ndarray) -> bool:
     shared = len(np.intersect1d(x, y, assume_unique=True))
     return 100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared)
@@ -171,7 +179,8 @@ def link_texts(docs: DataFrame) -> DataFrame:
     several = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_buckets = grouped.join(several.filter("low < high").select("band"), "band")
     blocks = F.ceil(F.col("n") / BLOCK_CLASSES)
-    open_buckets = open_buckets.join(firsts.select("id", "signature", "small_set"), "id")
+    open_buckets = open_buckets.join(firsts.select("id", "signature"), "id")
+    open_buckets = open_buckets.join(texts.mapInArrow(_small_sets, "id long, small_set binary"), "id")
     open_buckets = open_buckets.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
     open_buckets = open_buckets.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     open_buckets = open_buckets.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
@@ -179,6 +188,6 @@ def link_texts(docs: DataFrame) -> DataFrame:
     links = links.union(verified(more))
 
     groups = connected_components(links)
-    members = sets.drop("signature", "small_set", "bands").join(classes, same, "left").join(groups, "id", "left")
+    members = sets.drop("signature", "bands").join(classes, same, "left").join(groups, "id", "left")
     component = F.when(usable, F.coalesce("component", "id")).otherwise(F.col("doc_id"))
     return members.select("doc_id", "n_shingles", component.alias("component_id"))
