@@ -66,8 +66,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_blocks(batch.column(1)):
             n = len(texts.bounds) - 1
             owner, hashes = shingles(texts)
-            totals = np.concatenate([[0], np.cumsum(mix(hashes))]).astype(np.uint64)
-            others = np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]).astype(np.uint64)
+            zero = np.zeros(1, dtype=np.uint64)
+            totals = np.concatenate([zero, np.cumsum(mix(hashes))])
+            others = np.concatenate([zero, np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))])
             bounds = group_bounds(owner, n)
             values = signatures(owner, hashes, n, BANDS * BAND_VALUES)
             bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
