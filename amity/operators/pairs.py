@@ -134,8 +134,3 @@ def mutual_friend_labels(
 def restrict_pairs(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep the pairs named in ``wanted(user_a, user_b)`` (already ordered)."""
     return pairs.join(wanted.select("user_a", "user_b").distinct(), ["user_a", "user_b"], "left_semi")
-
-
-def ordered_pair(a, b) -> tuple:
-    """Columns (smaller, larger) of two id columns."""
-    return F.least(a, b), F.greatest(a, b)

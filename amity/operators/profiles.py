@@ -13,7 +13,7 @@ map-side, so a user's many versions never travel together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.functions import text_rules as R
@@ -83,6 +83,29 @@ def profile_line_rejects(lines: DataFrame) -> DataFrame:
     ).dropDuplicates(["src_file", "line_no"])
 
 
+def profile_history(lines: DataFrame) -> DataFrame:
+    """Which profile each user had from which day to which.
+
+    A user's profile on a day is its latest valid line among the files dated that day or
+    earlier; files without a date in their name are left out.  One row per
+    unbroken period with the same nine fields: ``valid_from`` is its first day and
+    ``valid_to`` the first day of the next one (null for the last).
+    """
+    version = F.struct("src_file", "line_no", F.struct(*PROFILE_FIELDS).alias("p"))
+    dated = valid_profile_lines(lines).withColumn("day", R.file_date(F.col("src_file"))).where(F.col("day").isNotNull())
+    days = dated.groupBy("user_id", "day").agg(F.max(version).alias("v"))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = days.select("user_id", "day", F.max("v").over(by_day)["p"].alias("p"))
+    days = days.withColumn("before", F.lag("p").over(by_day))
+    starts = days.where(F.col("before").isNull() | (F.col("p") != F.col("before")))
+    return starts.select(
+        "user_id",
+        F.col("day").alias("valid_from"),
+        F.lead("day").over(by_day).alias("valid_to"),
+        *[F.col(f"p.{name}").alias(name) for name in PROFILE_FIELDS],
+    )
+
+
 def profile_version_counts(lines: DataFrame) -> DataFrame:
     """Per user id with a valid line: distinct contents, distinct lines and
     the location of the winning line."""

@@ -2,10 +2,10 @@
 
 A job parses the raw line tables once and saves the result under the shared
 work folder (``DataFrame.checkpoint`` into ``spark.checkpoint.dir``).  Every
-later stage reads that saved table, so the text is never parsed twice, a lost
-executor recomputes from the saved table rather than from the raw text, and
-the optimizer sees the real size of the cleaned graph when it picks join
-strategies.
+later stage reads that saved table, so the text is never parsed twice, and a lost
+executor recomputes from the saved table rather than from the raw text.  The
+optimizer underestimates saved tables; ``session.configure`` therefore leaves
+broadcasts to adaptive execution, which measures them.
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
+from amity.operators import adjacency as A
 from amity.operators import friend_ages as FA
 from amity.operators import pairs as P
 from amity.operators import profiles as PR
@@ -198,8 +199,8 @@ def profiles_for_pair(
     graph: I.Graph | None = None, profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Common friends of one pair with first name and state; the ids may come
-    in either order.  Only the two users' listings are read from the saved
-    graph (a filter on the user id), and no global pair table is built.
+    in either order.  Only the two users' lines are split and kept, and no
+    global pair table is built.
 
     ``graph`` and ``profiles`` may be passed when the caller already parsed
     the tables in ``base_dir``.
@@ -207,8 +208,11 @@ def profiles_for_pair(
     if x is None or y is None or x == y:
         return spark.createDataFrame([], LABELS_SCHEMA)
     lo, hi = min(int(x), int(y)), max(int(x), int(y))
-    graph = graph or I.load_graph(spark, base_dir)
-    small = graph.edges_with_degree.where(F.col("user_id").isin(lo, hi))
+    if graph:
+        small = graph.edges_with_degree.where(F.col("user_id").isin(lo, hi))
+    else:
+        edges = A.friend_edges_from_lines(T.friend_lines(spark, base_dir))
+        small = I.saved(A.with_lister_degree(edges.where(F.col("user_id").isin(lo, hi))))
     pair = I.pairs_with_degrees(small).where((F.col("user_a") == lo) & (F.col("user_b") == hi))
     profiles = profiles if profiles is not None else I.load_profiles(spark, base_dir)
     return P.mutual_friend_labels(small.select("user_id", "friend_id"), profiles, pair)
@@ -227,6 +231,12 @@ def run_profiles_for_pair(
 # ----------------------------------------------------------- all-pair lists
 
 
+def mutual_friends_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Common friends of every friend pair, from a folder of adjacency text files."""
+    graph = I.graph_from_lines(T.read_text_lines(spark, folder, numbered=False))
+    return P.mutual_friend_lists(graph.edges, graph.pairs)
+
+
 def run_mutual_friends_report(
     spark: SparkSession, friend_lines_path: str, output_dir: str, text_input: bool = False
 ) -> DataFrame:
@@ -235,18 +245,39 @@ def run_mutual_friends_report(
     ``friend_lines_path`` is a Parquet line table, or a folder of adjacency
     text files when ``text_input`` is set.
     """
-    lines = T.read_text_lines(spark, friend_lines_path) if text_input else _read_lines(spark, friend_lines_path)
-    graph = I.graph_from_lines(lines)
-    lists = P.mutual_friend_lists(graph.edges, graph.pairs)
+    if text_input:
+        lists = mutual_friends_from_text(spark, friend_lines_path)
+    else:
+        graph = I.graph_from_lines(_read_lines(spark, friend_lines_path))
+        lists = P.mutual_friend_lists(graph.edges, graph.pairs)
     REP.write_lines(REP.number_by_key(REP.mutual_list_line(lists)), output_dir)
     return lists
 
 
 def run_adjacency_export(spark: SparkSession, friend_lines_path: str, output_dir: str) -> DataFrame:
     """Write the cleaned graph as adjacency text files."""
-    from amity.operators import adjacency as A
-
-    graph = I.graph_from_lines(_read_lines(spark, friend_lines_path))
-    text = A.adjacency_text(graph.adjacency())
+    text = A.adjacency_text(A.clean_adjacency(_read_lines(spark, friend_lines_path)))
     text.select(F.col("line").alias("value")).write.mode("errorifexists").text(output_dir)
     return text
+
+
+# ------------------------------------------------------------ stored tables
+
+
+def run_clean_adjacency(spark: SparkSession, friend_lines_path: str, table_dir: str, quarantine_dir: str) -> None:
+    """Write the cleaned graph table, and the lines it rejects to a quarantine beside it."""
+    lines = _read_lines(spark, friend_lines_path)
+    A.clean_adjacency(lines).write.mode("errorifexists").parquet(table_dir)
+    A.friend_line_rejects(lines).write.mode("errorifexists").parquet(quarantine_dir)
+
+
+def run_current_profiles(spark: SparkSession, profile_lines_path: str, table_dir: str, quarantine_dir: str) -> None:
+    """Write the current profile table, and the lines it rejects to a quarantine beside it."""
+    lines = _read_lines(spark, profile_lines_path)
+    PR.current_profiles(lines).write.mode("errorifexists").parquet(table_dir)
+    PR.profile_line_rejects(lines).write.mode("errorifexists").parquet(quarantine_dir)
+
+
+def run_profile_history(spark: SparkSession, profile_lines_path: str, table_dir: str) -> None:
+    """Write the history of every profile."""
+    PR.profile_history(_read_lines(spark, profile_lines_path)).write.mode("errorifexists").parquet(table_dir)

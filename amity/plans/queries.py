@@ -9,7 +9,7 @@ its stages under the shared work folder and return the final stage's table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from amity.operators import adjacency as A
@@ -57,6 +57,11 @@ def profile_version_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.profile_version_counts(T.profile_lines(spark, base_dir))
 
 
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which profile each user had from which day to which."""
+    return PR.profile_history(T.profile_lines(spark, base_dir))
+
+
 def adjacency_text_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned graph as adjacency text lines."""
     return A.adjacency_text(clean_adjacency(spark, base_dir))
@@ -64,9 +69,20 @@ def adjacency_text_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalized_pair_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid requests, ordered and deduplicated, flagged against the graph."""
-    graph = I.load_graph(spark, base_dir)
     normal = RQ.normalized_requests(T.pair_requests(spark, base_dir))
-    return RQ.flag_friend_pairs(normal, graph.pairs)
+    return RQ.flag_friend_pairs(normal, _requested_graph(spark, base_dir, normal).pairs)
+
+
+def _requested_graph(spark: SparkSession, base_dir: str, normal: DataFrame) -> I.Graph:
+    """The listings of the accounts that requests name, which is all that their answers need."""
+    users = normal.select(F.explode(F.array("user_lo", "user_hi")).alias("user_id")).distinct()
+    edges = A.friend_edges_from_lines(I.spread(T.friend_lines(spark, base_dir))).join(users, "user_id", "left_semi")
+    return I.Graph(I.saved(A.with_lister_degree(edges)))
+
+
+def pair_request_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, how long lookups waited between being asked and being received."""
+    return RQ.request_latency(T.pair_requests(spark, base_dir))
 
 
 # ------------------------------------------------------------------- graph
@@ -119,7 +135,7 @@ def dangling_friend_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     users = graph.edges.select("user_id").distinct()
     dangling = listed.join(users, "user_id", "left_anti")
-    profiles = I.load_profiles(spark, base_dir).select("user_id", F.lit(True).alias("_p"))
+    profiles = _profile_ids(spark, base_dir).withColumn("_p", F.lit(True))
     return dangling.join(profiles, "user_id", "left").select(
         "user_id", "listed_by", F.coalesce("_p", F.lit(False)).alias("has_profile")
     )
@@ -131,8 +147,12 @@ def friends_missing_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     listed = graph.edges.groupBy(F.col("friend_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("listed_by")
     )
-    profiles = I.load_profiles(spark, base_dir).select("user_id")
-    return listed.join(profiles, "user_id", "left_anti")
+    return listed.join(_profile_ids(spark, base_dir), "user_id", "left_anti")
+
+
+def _profile_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ids of all users with a current profile."""
+    return PR.valid_profile_lines(I.spread(T.profile_lines(spark, base_dir))).select("user_id").distinct()
 
 
 # ---------------------------------------------------------- mutual friends
@@ -189,9 +209,9 @@ def jaccard_friend_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mutual_friends_requested_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Common friends of the requested pairs only."""
-    graph = I.load_graph(spark, base_dir)
-    wanted = RQ.requested_pairs(RQ.normalized_requests(T.pair_requests(spark, base_dir)))
-    pairs = P.restrict_pairs(graph.pairs, wanted)
+    normal = RQ.normalized_requests(T.pair_requests(spark, base_dir))
+    graph = _requested_graph(spark, base_dir, normal)
+    pairs = P.restrict_pairs(graph.pairs, RQ.requested_pairs(normal))
     return P.mutual_friend_lists(graph.edges, pairs)
 
 
@@ -206,18 +226,24 @@ def mutual_friend_profiles_for_pair(spark: SparkSession, base_dir: str) -> DataF
     """Names and states of the common friends of the top-ranked pair, asked
     for with the larger id first."""
     graph = I.load_graph(spark, base_dir)
-    counts = P.mutual_friend_counts(graph.edges, graph.pairs)
-    top = ranking.top_k(counts, 1, [F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b")]).collect()
+    top = _top_pair(graph)
     if not top:
         return J.profiles_for_pair(spark, base_dir, None, None)
-    return J.profiles_for_pair(spark, base_dir, top[0]["user_b"], top[0]["user_a"], graph=graph)
+    return J.profiles_for_pair(spark, base_dir, top["user_b"], top["user_a"], graph=graph)
+
+
+def _top_pair(graph: I.Graph) -> Row | None:
+    """The pair with the most common friends, if there is any pair."""
+    counts = P.mutual_friend_counts(graph.edges, graph.pairs)
+    return ranking.top_k(counts, 1, [F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b")]).first()
 
 
 def mutual_friend_profiles_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid request naming a friend pair, answered with labels."""
-    graph = I.load_graph(spark, base_dir)
+    normal = RQ.normalized_requests(T.pair_requests(spark, base_dir))
+    graph = _requested_graph(spark, base_dir, normal)
     profiles = I.load_profiles(spark, base_dir)
-    flagged = RQ.flag_friend_pairs(RQ.normalized_requests(T.pair_requests(spark, base_dir)), graph.pairs)
+    flagged = RQ.flag_friend_pairs(normal, graph.pairs)
     pairs = P.restrict_pairs(graph.pairs, RQ.requested_pairs(flagged.where("is_pair")))
     labels = P.mutual_friend_labels(graph.edges, profiles, pairs)
     return RQ.answer_requests(flagged, labels)
@@ -269,9 +295,9 @@ def unparseable_birth_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.birth_date_problems(current_profiles(spark, base_dir), AS_OF)
 
 
-def _friend_ages(spark: SparkSession, base_dir: str) -> DataFrame:
+def _friend_ages(spark: SparkSession, base_dir: str, profiles: DataFrame | None = None) -> DataFrame:
     graph = I.load_graph(spark, base_dir)
-    ages = PR.profile_ages(I.load_profiles(spark, base_dir), AS_OF)
+    ages = PR.profile_ages(profiles or I.load_profiles(spark, base_dir), AS_OF)
     return FA.friend_ages(graph.edges, ages)
 
 
@@ -298,8 +324,9 @@ def top_users_by_youngest_friend(spark: SparkSession, base_dir: str) -> DataFram
 
 def top_users_by_youngest_friend_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per home state, the ten users whose youngest friend is oldest."""
-    min_ages = FA.min_friend_age(_friend_ages(spark, base_dir))
-    return FA.top_by_youngest_friend_per_state(min_ages, I.load_profiles(spark, base_dir), TOP_K)
+    profiles = I.load_profiles(spark, base_dir)
+    min_ages = FA.min_friend_age(_friend_ages(spark, base_dir, profiles))
+    return FA.top_by_youngest_friend_per_state(min_ages, profiles, TOP_K)
 
 
 def state_friendship_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -401,7 +428,7 @@ def degrees_of_separation(spark: SparkSession, base_dir: str) -> DataFrame:
     from amity.operators import graph_algorithms as G
 
     graph = I.load_graph(spark, base_dir)
-    top = top_mutual_pairs(spark, base_dir).where(F.col("rank") == 1).first()
+    top = _top_pair(graph)
     source = None if top is None else top["user_a"]
     return G.hops_from(D.two_sided_edges(graph.pairs), source)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,39 +69,37 @@ def pair_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, PAIR_REQUESTS)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read text files as a line table (src_file, file_time, line_no, line).
 
-    Lines are split at ``\\n`` only, so a CR of a CRLF file stays on the line
-    for the parsing rules to drop.  Each file is read whole by one task
-    (``wholetext``), which is what makes the line number exact; files of a
-    text export are shards, so the work still spreads across tasks.
+    Lines end at ``\\n`` only, so a CR of a CRLF file stays on the line for the
+    parsing rules to drop.  A byte-order mark at the start of a file is not part
+    of its first line.
+
+    Large files are read in splits by several tasks.  A line's number is its place
+    in its split after all lines of the splits before, which takes a second
+    read of the text to count them.  Where only the lines matter, switch ``numbered``
+    off: ``line_no`` then tells lines apart, but says nothing about their order.
     """
-    raw = (
-        spark.read.option("wholetext", "true")
+    lines = (
+        spark.read.option("lineSep", "\n")
         .text(path)
         .select(
             F.col("_metadata.file_path").alias("src_file"),
             F.col("_metadata.file_modification_time").alias("file_time"),
-            F.col("value"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
         )
     )
-    lines = raw.select(
-        "src_file",
-        "file_time",
-        F.posexplode(_split_lines(F.col("value"))).alias("pos", "line"),
-    )
-    return lines.select(
+    if not numbered:
+        return lines.select("src_file", "file_time", F.col("_row").alias("line_no"), "line")
+    splits = lines.groupBy("src_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    return lines.join(splits, ["src_file", "_split"]).select(
         "src_file",
         "file_time",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
         "line",
     )
-
-
-def _split_lines(text):
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(text, "\n\\z", "")
-    return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(body, "\n", -1)
-    )

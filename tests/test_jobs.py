@@ -46,3 +46,69 @@ def test_replayed_batch_does_not_see_its_own_rows(spark, scratch_dir):
         spark.createDataFrame([row], S.EDGE_SCHEMA).write.parquet(S._batch_dir(scratch_dir, batch))
     assert [r.user_id for r in S._read_batches(spark, scratch_dir, S.EDGE_SCHEMA, 1).collect()] == [0]
     assert S._read_batches(spark, scratch_dir, S.EDGE_SCHEMA).count() == 2
+
+
+def test_large_text_files_are_read_in_splits(spark, scratch_dir):
+    """Line numbers go on from split to split; only LF ends a line."""
+    lines = [f"{i}\t{i + 1},{i + 2}" + "\r" * (i % 7 == 0) for i in range(5000)]
+    for name, part in (("a", lines), ("b", lines[:3]), ("c", [])):
+        with open(f"{scratch_dir}/{name}.txt", "w", newline="") as file:
+            file.write("".join(f"{line}\n" for line in part))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        table = T.read_text_lines(spark, scratch_dir)
+        assert T.read_text_lines(spark, scratch_dir, numbered=False).rdd.getNumPartitions() > 5
+        rows = {(r.src_file[-5:], r.line_no): r.line for r in table.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("a.txt", i + 1): line for i, line in enumerate(lines)}
+    assert rows == want | {("b.txt", i + 1): line for i, line in enumerate(lines[:3])}
+
+
+def test_report_from_text_files(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in")
+    for name, text in (("x", "# user\tfriends\n1\t2,3\r\n2\t1,3\n"), ("y", "3\t1\n3\t2,z\n")):
+        with open(f"{scratch_dir}/in/{name}.txt", "w", newline="") as file:
+            file.write(text)
+    J.run_mutual_friends_report(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", text_input=True)
+    report = [r.value for r in spark.read.text(f"{scratch_dir}/out").collect()]
+    assert sorted(report) == ["1,2\t3,", "1,3\t2,", "2,3\t1,"]
+    with pytest.raises(AnalysisException):
+        J.run_mutual_friends_report(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", text_input=True)
+
+
+def test_requests_that_land_days_late_are_counted(spark, scratch_dir):
+    """No request is lost for landing after much newer ones, and copies count once."""
+    day = dt.datetime(2026, 1, 10)
+    batches = [[(1, 0), (2, 1)], [(3, -5), (1, 0)], [(4, -6), (4, -6)]]
+    for i, batch in enumerate(batches):
+        times = [(request, day + dt.timedelta(days=days)) for request, days in batch]
+        rows = [(request, time, time, 1, 2) for request, time in times]
+        spark.createDataFrame(rows, T.PAIR_REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+    S.run_hourly_request_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    counts = S.hourly_request_counts(spark, f"{scratch_dir}/out").collect()
+    assert sum(r.requests + r.late for r in counts) == 4
+
+
+def test_one_pair_is_looked_up_without_the_rest_of_the_graph(spark, scratch_dir):
+    """Names and lines are made up for the test."""
+    when = dt.datetime(2026, 1, 1)
+    friends = ["1\t2,3", "2\t1,3", "3\t1,2", "9\t1,2,3"]
+    profile = "3,Di,Dale,4 Ash St,Reno,Nevada,89501,US,di3,12/31/1950"
+    for name, lines in ((T.FRIEND_LINES, friends), (T.PROFILE_LINES, [profile])):
+        rows = [("2026-01-01", when, i + 1, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, T.LINE_TABLE_SCHEMA).write.parquet(T.table_path(scratch_dir, name))
+    (found,) = J.profiles_for_pair(spark, scratch_dir, 2, 1).collect()
+    assert (found.user_a, found.user_b, [tuple(f) for f in found.friends]) == (1, 2, [(3, "Di", "Nevada")])
+
+
+def test_tables_are_written_with_their_quarantine(spark, scratch_dir):
+    when = dt.datetime(2026, 1, 1)
+    rows = [("adj/2026-01-01-snapshot/a", when, 1, "1\t2"), ("adj/2026-01-01-snapshot/a", when, 2, "one\t2")]
+    spark.createDataFrame(rows, T.LINE_TABLE_SCHEMA).write.parquet(f"{scratch_dir}/lines")
+    J.run_clean_adjacency(spark, f"{scratch_dir}/lines", f"{scratch_dir}/table", f"{scratch_dir}/rejects")
+    J.run_current_profiles(spark, f"{scratch_dir}/lines", f"{scratch_dir}/profiles", f"{scratch_dir}/bad_profiles")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/table").collect()] == [(1, [2])]
+    assert [r.line for r in spark.read.parquet(f"{scratch_dir}/rejects").collect()] == ["one\t2"]
+    assert spark.read.parquet(f"{scratch_dir}/profiles").count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/bad_profiles").count() == 2
