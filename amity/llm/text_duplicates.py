@@ -128,16 +128,15 @@ def _plausible(table: pa.Table) -> pa.Table:
     blocks, two = table["block"].to_numpy(), table["first"][0].as_py() != table["second"][0].as_py()
     signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
     sets = [None if own is None else np.frombuffer(own, np.uint64) for own in table["small_set"].to_pylist()]
-    band = table["number"][0].as_py()
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    number = table["number"][0].as_py()
     found = [np.zeros((2, 0), dtype=np.int64)]
     for i in range(len(ids) - 1):
         j = np.arange(i + 1, len(ids))
         small, large = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
         j = j[(groups[j] != groups[i]) & (100 * small >= SIMILAR_PERCENT * large) & ((blocks[j] != blocks[i]) | (not two))]
-        equal = signature[j] == signature[i]
-        kept = equal.mean(axis=1) >= PLAUSIBLE
-        kept &= equal.reshape(-1, BANDS, BAND_VALUES).all(axis=2).argmax(axis=1) == band
-        j = j[kept]
+        j = j[(signature[j] == signature[i]).mean(axis=1) >= PLAUSIBLE]
+        j = j[(bands[j] == bands[i]).argmax(axis=1) == number]
         j = j[[sets[i] is None or sets[k] is None or _similar(sets[i], sets[k]) for k in j.tolist()]] if len(j) else j
         found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
     a, b = np.concatenate(found, axis=1)
@@ -180,7 +179,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     several = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_buckets = grouped.join(several.filter("low < high").select("band"), "band")
     blocks = F.ceil(F.col("n") / BLOCK_CLASSES)
-    open_buckets = open_buckets.join(firsts.select("id", "signature"), "id")
+    open_buckets = open_buckets.join(firsts.select("id", "signature", "bands"), "id")
     open_buckets = open_buckets.join(texts.mapInArrow(_small_sets, "id long, small_set binary"), "id")
     open_buckets = open_buckets.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
     open_buckets = open_buckets.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

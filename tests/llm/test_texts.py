@@ -131,6 +131,20 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert text_duplicates.link_texts(empty).count() == 0
 
 
+def test_similar_texts_link_where_all_their_buckets_have_a_smaller_id(spark):
+    """Shortened copies of a text are in all its buckets, but not similar enough to it; its extended copy is."""
+    rows, want = [], {}
+    # With these seeds the signatures of text and copy agree by chance, in their last bytes only, before the first shared band.
+    for seed in (170, 424, 1213):
+        pick, first = random.Random(seed), len(rows)
+        words = [f"w{pick.randrange(10**6)}" for _ in range(260)]
+        cuts = [[w for i, w in enumerate(words[:200]) if (i - at) % 200 >= 60] for at in range(0, 200, 5)]
+        rows += [(first + i, " ".join(own)) for i, own in enumerate([*cuts, words[:200], words])]
+        want |= {first + i: first + min(i, 40) // 40 * 40 for i in range(42)}
+    linked = text_duplicates.link_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in linked.collect()} == want
+
+
 def test_repeated_passages_equal_brute_force(docs, empty):
     seen, want = set(), {}
     for doc_id, text in enumerate(_texts()):
