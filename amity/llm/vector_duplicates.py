@@ -34,6 +34,9 @@ LEAF_VECTORS = 3000
 BLOCK_VECTORS = 2000
 #: Vectors that the trees are fitted on, picked by a hash.
 SAMPLE_VECTORS = 20_000
+#: A node is split only if each side gets less than this share of it. Tight groups of near copies stay whole that
+#: way: splits would part many of their links, and with larger shares save hardly any comparisons.
+LARGEST_SIDE = 0.65
 
 _DIRECTIONS = 128
 
@@ -70,7 +73,7 @@ def grow_tree(projections: np.ndarray, margin: float, smallest: float, random: n
             values = projections[rows, direction]
             threshold = float(np.median(values))
             below, above = rows[values <= threshold + margin], rows[values > threshold - margin]
-            if max(len(below), len(above)) < 0.8 * len(rows):
+            if max(len(below), len(above)) < LARGEST_SIDE * len(rows):
                 at = len(nodes)
                 nodes.append(Node(direction, threshold, margin, 0, 0))
                 nodes[at] = nodes[at]._replace(below=grow(below), above=grow(above))
@@ -162,8 +165,9 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.98, trees: int = TR
     if sample:
         size = len(sample[0])
         vectors = _unit(np.array([v for v in sample if len(v) == size], dtype=np.float64))
-        # A pair's projections differ by about this much, so half of it to each side parts few pairs.
-        margin = 0.5 * np.sqrt(2 - 2 * threshold) / np.sqrt(size)
+        # One standard deviation of the difference between a linked pair's projections, to each side: only pairs
+        # that differ by more than two can be parted.
+        margin = np.sqrt(2 - 2 * threshold) / np.sqrt(size)
         projections = vectors @ _directions(size).T
         smallest = LEAF_VECTORS * len(vectors) / n
         forest = [grow_tree(projections, margin, smallest, np.random.default_rng(t)) for t in range(trees)]

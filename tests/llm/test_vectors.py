@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from amity.llm import vector_duplicates
 from amity.llm.spot_signatures import fingerprint, likeness
 from amity.llm.vector_duplicates import link_vectors
 
@@ -34,6 +35,20 @@ def test_linked_vectors_equal_brute_force(spark):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_trees_part_no_links_of_a_large_tight_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "LEAF_VECTORS", 400)
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(3000, 64))
+    vectors[:1000] = vectors[0] / np.linalg.norm(vectors[0]) + np.sqrt(0.02 / 64) * vectors[:1000]
+    vectors = vectors.astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 0, 1) for i, v in enumerate(vectors)], SCHEMA)
+    units = vectors.astype(np.float64)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert want.sum() > 100_000
+    assert {r.vec_id: r.n_links for r in link_vectors(table).collect()} == dict(enumerate(want.tolist()))
+
+
 def test_fingerprints(spark):
     text = "The cat sat on the mat and the old dog slept by the warm fire of the house"
     rows = [(text, text.upper()), (text, text.replace("fire", "stove")), (text, "Menu | Login"), ("", None), ("the of", "!?")]
