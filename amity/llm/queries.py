@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity import session
-from amity.llm import language_id, license_scan, main_text, packing, repeated_passages, streaming_bpe, text_duplicates, token_files, vector_duplicates
+from amity.llm import filter_audit, language_id, license_scan, main_text, packing, repeated_passages, streaming_bpe, text_duplicates, token_files, vector_duplicates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -112,3 +112,8 @@ def unrepeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = repeated_passages.remove_repeated_passages(_table(spark, base_dir, "documents").select("doc_id", "text"))
     kept_sha256 = F.sha2("passages.kept", 256).alias("kept_sha256")
     return docs.select("doc_id", "passages.n_words", "passages.n_removed", kept_sha256)
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove for each source, in every order in which they can be applied."""
+    return filter_audit.filter_orders(filter_audit.count_failures(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")))
