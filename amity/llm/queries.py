@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity import session
-from amity.llm import filter_audit, language_id, license_scan, main_text, packing, repeated_passages, streaming_bpe, text_duplicates, token_files, vector_duplicates
+from amity.llm import entropy_model, filter_audit, language_id, license_scan, main_text, packing, repeated_passages, streaming_bpe, text_duplicates, token_files, vector_duplicates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -117,3 +117,14 @@ def unrepeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What five document filters remove for each source, in every order in which they can be applied."""
     return filter_audit.filter_orders(filter_audit.count_failures(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable every document is by a language model that nine tenths of them teach.
+
+    The other tenth, picked by a checksum of the id, is held out for judging the model.
+    """
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = entropy_model.score_texts(docs, docs.filter(~F.coalesce(held_out, F.lit(False))))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
