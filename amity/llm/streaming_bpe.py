@@ -24,7 +24,6 @@ from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -71,14 +70,17 @@ def sufficient_lookahead(pairs: Iterable[tuple[str, str]], ending: str = "") ->
 
 def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     """Merge neighbours in the order of the merge list, the leftmost first, until none is listed."""
-    symbols = list(symbols)
-    while len(symbols) > 1:
-        found = [ranks.get(pair, 1 << 60) for pair in zip(symbols, symbols[1:], strict=False)]
-        best = min(found)
-        if best == 1 << 60:
-            break
+    symbols, unlisted = list(symbols), 1 << 60
+    found = [ranks.get(pair, unlisted) for pair in zip(symbols, symbols[1:], strict=False)]
+    while found and (best := min(found)) < unlisted:
         at = found.index(best)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        # Only the pairs beside the merged symbols have changed.
+        del found[at]
+        if at:
+            found[at - 1] = ranks.get((symbols[at - 1], symbols[at]), unlisted)
+        if at < len(found):
+            found[at] = ranks.get((symbols[at], symbols[at + 1]), unlisted)
     return symbols
 
 
@@ -125,7 +127,7 @@ class StreamingDecoder:
     def __init__(self, tokens: list[str], letters: bool, ending: str = "") -> None:
         self._tokens, self._ending, self._begun = tokens, ending, False
         self._bytes = {letter: byte for byte, letter in _LETTERS.items()} if letters else None
-        self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+        self._utf8 = codecs.getincrementaldecoder("utf-8")("replace") if letters else None
 
     def feed(self, ids: Iterable[int]) -> str:
         """The text that these ids complete."""
@@ -142,7 +144,7 @@ class StreamingDecoder:
 
     def finish(self) -> str:
         """What is left of an incomplete character."""
-        return self._utf8.decode(b"", final=True)
+        return self._utf8.decode(b"", final=True) if self._utf8 else ""
 
 
 class StreamingBpe:
@@ -180,7 +182,7 @@ class StreamingBpe:
                 text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
                 found.extend(map(self._words.__getitem__, _WORDS.findall(text)))
         ids = b"".join(found)
-        return ids, self.decode(np.frombuffer(ids, "<u4").tolist()).encode()
+        return ids, self.decode(array("I", ids)).encode()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids."""
