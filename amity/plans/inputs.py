@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.operators import adjacency as A
-from amity.operators import pairs as P
 from amity.operators import profiles as PR
 from amity.session import ensure_checkpoint_dir
 from amity.sources import tables as T
@@ -84,9 +83,16 @@ def graph_from_lines(lines: DataFrame) -> Graph:
     return Graph(saved(A.with_lister_degree(A.friend_edges_from_lines(spread(lines)))))
 
 
-def graph_from_adjacency(adjacency: DataFrame) -> Graph:
-    """Use an already cleaned adjacency table as the graph."""
-    return Graph(saved(A.with_lister_degree(A.edges_from_adjacency(adjacency))))
+def requested_graph(lines: DataFrame, requests: DataFrame) -> Graph:
+    """The listings of the accounts that normalized requests name, which is all that their answers need."""
+    users = requests.select(F.explode(F.array("user_lo", "user_hi")).alias("user_id")).distinct()
+    edges = A.friend_edges_from_lines(spread(lines)).join(users, "user_id", "left_semi")
+    return Graph(saved(A.with_lister_degree(edges)))
+
+
+def profiles_from_lines(lines: DataFrame) -> DataFrame:
+    """Parse profile lines and save the current profile table."""
+    return saved(PR.current_profiles(spread(lines)))
 
 
 def load_graph(spark: SparkSession, base_dir: str) -> Graph:
@@ -96,8 +102,4 @@ def load_graph(spark: SparkSession, base_dir: str) -> Graph:
 
 def load_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current profile table of the ``profile_lines`` table in ``base_dir``, saved."""
-    return saved(PR.current_profiles(spread(T.profile_lines(spark, base_dir))))
-
-
-def mutual_rows(graph: Graph, pairs: DataFrame | None = None) -> DataFrame:
-    return P.mutual_friend_rows(graph.edges, graph.pairs if pairs is None else pairs)
+    return profiles_from_lines(T.profile_lines(spark, base_dir))

@@ -18,10 +18,14 @@ from amity.operators import friend_ages as FA
 from amity.operators import pairs as P
 from amity.operators import profiles as PR
 from amity.operators import ranking
+from amity.operators import recommendations as RC
 from amity.operators import requests as RQ
+from amity.operators import timeline as TL
 from amity.operators import triangles as TR
+from amity.operators import truss as TS
 from amity.plans import inputs as I
 from amity.plans import jobs as J
+from amity.session import save_table
 from amity.sources import reports as REP
 from amity.sources import tables as T
 
@@ -70,14 +74,7 @@ def adjacency_text_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def normalized_pair_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid requests, ordered and deduplicated, flagged against the graph."""
     normal = RQ.normalized_requests(T.pair_requests(spark, base_dir))
-    return RQ.flag_friend_pairs(normal, _requested_graph(spark, base_dir, normal).pairs)
-
-
-def _requested_graph(spark: SparkSession, base_dir: str, normal: DataFrame) -> I.Graph:
-    """The listings of the accounts that requests name, which is all that their answers need."""
-    users = normal.select(F.explode(F.array("user_lo", "user_hi")).alias("user_id")).distinct()
-    edges = A.friend_edges_from_lines(I.spread(T.friend_lines(spark, base_dir))).join(users, "user_id", "left_semi")
-    return I.Graph(I.saved(A.with_lister_degree(edges)))
+    return RQ.flag_friend_pairs(normal, I.requested_graph(T.friend_lines(spark, base_dir), normal).pairs)
 
 
 def pair_request_latency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,7 +207,7 @@ def jaccard_friend_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def mutual_friends_requested_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Common friends of the requested pairs only."""
     normal = RQ.normalized_requests(T.pair_requests(spark, base_dir))
-    graph = _requested_graph(spark, base_dir, normal)
+    graph = I.requested_graph(T.friend_lines(spark, base_dir), normal)
     pairs = P.restrict_pairs(graph.pairs, RQ.requested_pairs(normal))
     return P.mutual_friend_lists(graph.edges, pairs)
 
@@ -241,7 +238,7 @@ def _top_pair(graph: I.Graph) -> Row | None:
 def mutual_friend_profiles_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid request naming a friend pair, answered with labels."""
     normal = RQ.normalized_requests(T.pair_requests(spark, base_dir))
-    graph = _requested_graph(spark, base_dir, normal)
+    graph = I.requested_graph(T.friend_lines(spark, base_dir), normal)
     profiles = I.load_profiles(spark, base_dir)
     flagged = RQ.flag_friend_pairs(normal, graph.pairs)
     pairs = P.restrict_pairs(graph.pairs, RQ.requested_pairs(flagged.where("is_pair")))
@@ -319,7 +316,9 @@ def friend_age_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_users_by_youngest_friend(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten users whose youngest friend is oldest, with their address, as
     the two-stage job (stage one saves the ranking as text)."""
-    return J.youngest_friend_stages(spark, base_dir, AS_OF, TOP_K)
+    return J.youngest_friend_stages(
+        spark, T.table_path(base_dir, T.FRIEND_LINES), T.table_path(base_dir, T.PROFILE_LINES), AS_OF, TOP_K
+    )
 
 
 def top_users_by_youngest_friend_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,8 +353,7 @@ def report_mutual_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top pairs as report lines in rank order."""
-    top = top_mutual_pairs(spark, base_dir)
-    return top.select(F.col("rank").cast("bigint").alias("line_no"), REP.pair_count_line().alias("line"))
+    return J.pair_count_report(top_mutual_pairs(spark, base_dir))
 
 
 def report_friend_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -366,9 +364,7 @@ def report_friend_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_youngest_friend_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The youngest-friend ranking as report lines in id text order."""
-    ranked = top_users_by_youngest_friend(spark, base_dir)
-    keyed = ranked.select(F.col("user_id").cast("string").alias("key"), REP.youngest_friend_line().alias("line"))
-    return REP.number_small_by_key(keyed)
+    return J.youngest_friend_report(top_users_by_youngest_friend(spark, base_dir))
 
 
 # ------------------------------------------------------------ recommendation
@@ -390,21 +386,49 @@ def friends_of_friends_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return NB.second_degree_counts(graph.edges_with_degree)
 
 
+def exact_friend_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People you may know, scored through every shared friend, hot accounts included."""
+    return RC.exact_recommendations(I.load_graph(spark, base_dir).pairs, TOP_K)
+
+
+def friendship_truss_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How deep in a tightly knit circle each two-sided friendship lies."""
+    return TS.truss_numbers(I.load_graph(spark, base_dir).pairs)
+
+
+# ------------------------------------------------------------------- history
+
+
+def _listing_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first day of every listing, saved."""
+    return save_table(TL.listing_days(I.spread(T.friend_lines(spark, base_dir))), "listing_days")
+
+
 def new_friends_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file date, the listings first seen that day and the users gaining them."""
-    from amity.functions.text_rules import file_date
-
-    listed = A.listed_ids(I.spread(T.friend_lines(spark, base_dir)), "src_file").where(
-        ~F.col("friend_id").eqNullSafe(F.col("user_id"))
-    )
-    dated = listed.select("user_id", "friend_id", file_date(F.col("src_file")).alias("day"))
-    first = dated.groupBy("user_id", "friend_id").agg(F.min("day").alias("day"))
-    return first.where(F.col("day").isNotNull()).groupBy("day").agg(
+    return TL.listing_days(I.spread(T.friend_lines(spark, base_dir))).groupBy("day").agg(
         F.count(F.lit(1)).alias("new_listings"),
         F.count_distinct("user_id").alias("users_gaining"),
     )
 
 
+def friendship_closure_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, how many new friendships join users who already had common friends."""
+    friendships = save_table(TL.friendship_days(_listing_days(spark, base_dir)), "friendship_days")
+    return TL.closure_per_day(friendships)
+
+
+def request_answers_as_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past lookup, answered as its own day knew the graph and the profiles."""
+    asked = RQ.normalized_requests(T.pair_requests(spark, base_dir))
+    return TL.answers_as_of_day(asked, _listing_days(spark, base_dir), profile_history(spark, base_dir))
+
+
+def friend_moves_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every user, which listed friends moved to another city or state, and when."""
+    history = save_table(profile_history(spark, base_dir), "profile_history")
+    return TL.friend_moves(history, _listing_days(spark, base_dir))
+
 
 # -------------------------------------------------------- graph algorithms
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution coalesces small shuffle
 # partitions and splits skewed ones (hot accounts); timestamps are UTC.  The
@@ -62,6 +62,18 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def save_table(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` to a fresh folder under the shared folder and read it back.
+
+    What follows starts from the written files.  Unlike a checkpoint, the saved
+    table's size is known to the optimizer.
+    """
+    spark = table.sparkSession
+    folder = new_work_dir(spark, name)
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

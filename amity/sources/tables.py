@@ -73,13 +73,13 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> Da
     """Read text files as a line table (src_file, file_time, line_no, line).
 
     Lines end at ``\\n`` only, so a CR of a CRLF file stays on the line for the
-    parsing rules to drop.  A byte-order mark at the start of a file is not part
-    of its first line.
+    parsing rules to drop.
 
     Large files are read in splits by several tasks.  A line's number is its place
     in its split after all lines of the splits before, which takes a second
     read of the text to count them.  Where only the lines matter, switch ``numbered``
-    off: ``line_no`` then tells lines apart, but says nothing about their order.
+    off: ``line_no`` then tells lines apart, but says nothing about their order, and a
+    byte-order mark at the start of a file is lost.
     """
     lines = (
         spark.read.option("lineSep", "\n")
@@ -87,6 +87,7 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> Da
         .select(
             F.col("_metadata.file_path").alias("src_file"),
             F.col("_metadata.file_modification_time").alias("file_time"),
+            F.col("_metadata.file_size").alias("_size"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_row"),
             F.col("value").alias("line"),
@@ -94,12 +95,26 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> Da
     )
     if not numbered:
         return lines.select("src_file", "file_time", F.col("_row").alias("line_no"), "line")
-    splits = lines.groupBy("src_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
-    before = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    splits = lines.groupBy("src_file", "_size", "_split").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"), F.sum(F.octet_length("line") + 1).alias("_bytes")
+    )
+    file = Window.partitionBy("src_file")
+    before = file.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    # The reader swallows a byte-order mark: the lines are then three bytes short of the file, or
+    # two if the last one has no end.
+    missing = F.col("_size") - F.sum("_bytes").over(file)
+    splits = splits.select(
+        "src_file", "_split", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"), missing.isin(2, 3).alias("_mark")
+    )
+    number = F.col("_row") - F.col("_first") + F.col("_before") + 1
     return lines.join(splits, ["src_file", "_split"]).select(
         "src_file",
         "file_time",
-        (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
-        "line",
+        number.alias("line_no"),
+        F.when(F.col("_mark") & (number == 1), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"),
     )
+
+
+def read_lines(spark: SparkSession, path: str, text_input: bool = False) -> DataFrame:
+    """The line table at ``path``: Parquet, or a folder of text files if ``text_input`` is set."""
+    return read_text_lines(spark, path) if text_input else spark.read.schema(LINE_TABLE_SCHEMA).parquet(path)

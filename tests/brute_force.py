@@ -163,3 +163,16 @@ def jaccard_pairs(lists, min_friends=5):
 
 def median(values):
     return float(statistics.median(values))
+
+
+def truss_numbers(nb):
+    """Truss number of every pair of a two-sided graph, by removing pairs with too few common friends."""
+    left, truss, k = {v: set(ws) for v, ws in nb.items()}, {}, 3
+    while any(left.values()):
+        while weak := [(u, v) for u in left for v in left[u] if u < v and len(left[u] & left[v]) < k - 2]:
+            for u, v in weak:
+                truss[u, v] = k - 1
+                left[u].discard(v)
+                left[v].discard(u)
+        k += 1
+    return truss

@@ -28,7 +28,7 @@ def test_stopped_first_stage_is_run_again(spark, scratch_dir):
     lines = ["1\t2,3", "2\t1,3", "3\t1,2"]
     rows = [("adj/2026-01-01-snapshot/a", when, i + 1, line) for i, line in enumerate(lines)]
     spark.createDataFrame(rows, T.LINE_TABLE_SCHEMA).write.parquet(f"{scratch_dir}/lines")
-    half = f"{scratch_dir}/work/{J.PAIR_COUNTS_STAGE}/stopped"
+    half = J.stage_folder(spark, f"{scratch_dir}/work", J.PAIR_COUNTS_STAGE, [f"{scratch_dir}/lines"]) + "/stopped"
     os.makedirs(half)
     with open(f"{half}/part-00000.txt", "w") as file:
         file.write("8,9\t99\n")
