@@ -550,3 +550,13 @@ def incremental_adjacency_merge(spark: SparkSession, base_dir: str) -> DataFrame
     lines = I.spread(T.friend_lines(spark, base_dir))
     INC.merge_new_files(spark, lines, f"{work}/adjacency", f"{work}/quarantine", f"{work}/log")
     return INC.stored_adjacency(spark, f"{work}/adjacency")
+
+
+def nightly_top_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten pairs with the most common friends after every night on which lines arrived."""
+    from amity.plans import nightly
+    from amity.session import new_work_dir
+
+    store = new_work_dir(spark, "nightly_top_pairs")
+    nightly.refresh(spark, I.spread(T.friend_lines(spark, base_dir)), store, TOP_K)
+    return nightly.rankings(spark, store, TOP_K)
