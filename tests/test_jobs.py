@@ -7,7 +7,6 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from amity.functions.text_rules import id_value
@@ -41,11 +40,11 @@ def test_stopped_first_stage_is_run_again(spark, scratch_dir):
 
 
 def test_replayed_batch_does_not_see_its_own_rows(spark, scratch_dir):
-    for batch in (0, 1):
-        row = Row(user_id=batch, friend_id=9)
-        spark.createDataFrame([row], S.EDGE_SCHEMA).write.parquet(S._batch_dir(scratch_dir, batch))
-    assert [r.user_id for r in S._read_batches(spark, scratch_dir, S.EDGE_SCHEMA, 1).collect()] == [0]
-    assert S._read_batches(spark, scratch_dir, S.EDGE_SCHEMA).count() == 2
+    table = S.edge_table(scratch_dir)
+    for batch in (0, 1, 1):
+        table.write(spark.createDataFrame([(batch, 9)], table.schema), batch)
+    assert [r.user_id for r in table.read(spark, before=1).collect()] == [0]
+    assert table.read(spark).count() == 2
 
 
 def test_large_text_files_are_read_in_splits(spark, scratch_dir):
