@@ -35,7 +35,7 @@ FREQUENT_SHARE = 1 / (FREQUENT_CLASSES * CLASS_WORDS)
 #: Counts of words with at least this share go to every task (2**20 words at most); those of rarer ones are joined.
 SENT_SHARE = 1 / (1 << 20)
 
-#: Rows of the weight table, and rows that travel together.
+#: Rows of the weight table (their numbers fit into 16 bits, which sort fast), and rows that travel together.
 ROWS = 1 << 16
 ROWS_TOGETHER = 256
 #: Tokens in a gradient step, and its size.
@@ -162,7 +162,7 @@ def _rows(kind: int, *parts: np.ndarray) -> np.ndarray:
     key = np.full(len(parts[0]), kind, dtype=np.uint64)
     for part in parts:
         key = key * np.uint64(4099) + part.astype(np.uint64)
-    return (mix(key) % np.uint64(ROWS)).astype(np.int64)
+    return (mix(key) % np.uint64(ROWS)).astype(np.uint16)
 
 
 class Events(NamedTuple):
@@ -190,13 +190,30 @@ def find_events(tokens: Tokens, vocabulary: Vocabulary) -> tuple[np.ndarray, np.
     return own, np.where(frequent, symbol % CLASS_WORDS, -1), of_class, of_word
 
 
-def _log_shares(weights: np.ndarray, events: Events) -> np.ndarray:
-    """Logarithms of the probabilities of all outcomes of each choice."""
-    scores = events.first + weights[events.rows[0]]
+def _scores(weights: np.ndarray, events: Events) -> np.ndarray:
+    """The scores of all outcomes of each choice, the largest being 0."""
+    scores = weights.take(events.rows[0], axis=0)
+    scores += events.first
     for rows in events.rows[1:]:
-        scores += weights[rows]
+        scores += weights.take(rows, axis=0)
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+def _outcome_shares(weights: np.ndarray, events: Events) -> np.ndarray:
+    """The log10 probability of each choice's outcome."""
+    scores = _scores(weights, events)
+    outcome = scores[np.arange(len(scores)), events.outcome].astype(np.float64)
+    return (outcome - np.log(np.exp(scores, out=scores).sum(axis=1))) / np.log(10)
+
+
+def _slopes(weights: np.ndarray, events: Events) -> np.ndarray:
+    """How the loss of each choice changes with the scores of its outcomes."""
+    slopes = _scores(weights, events)
+    np.exp(slopes, out=slopes)
+    slopes /= slopes.sum(axis=1, keepdims=True)
+    slopes[np.arange(len(slopes)), events.outcome] -= 1
+    return slopes
 
 
 def _steps(tokens: Tokens, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, Events]]:
@@ -220,14 +237,16 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         for batch in batches:
             for texts in text_blocks(batch.column(0)):
                 for _, events in _steps(find_tokens(texts), shared.value):
-                    slope = np.exp(_log_shares(weights, events))
-                    slope[np.arange(len(slope)), events.outcome] -= 1
+                    slopes = _slopes(weights, events)
                     for rows in events.rows:
-                        order = np.argsort(rows)
-                        found, first = np.unique(rows[order], return_index=True)
-                        change = np.add.reduceat(slope[order], first, axis=0)
+                        order = np.argsort(rows, kind="stable")
+                        ordered = rows[order]
+                        first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+                        found = ordered[first]
+                        # Sums of complex numbers add two slopes at a time.
+                        change = np.add.reduceat(slopes.take(order, axis=0).view(np.complex64), first, axis=0).view(np.float32)
                         times = np.diff(first, append=len(rows))
-                        squares[found] += np.square(change).sum(axis=1)
+                        squares[found] += np.einsum("ij,ij->i", change, change)
                         seen[found] += times
                         weights[found] -= STEP_SIZE * change / np.sqrt(squares[found])[:, None]
         for at in range(0, ROWS, ROWS_TOGETHER):
@@ -276,7 +295,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 tokens, n = find_tokens(texts), len(texts.bounds) - 1
                 shares = np.zeros(len(tokens.text))
                 for some, events in _steps(tokens, vocabulary):
-                    shares[some] += _log_shares(weights, events)[np.arange(len(some)), events.outcome] / np.log(10)
+                    shares[some] += _outcome_shares(weights, events)
                 at, known = _look_up(vocabulary.sent, tokens.hash)
                 count = np.where(known, vocabulary.counts[at] if len(vocabulary.counts) else 0, 0)
                 rare = known & (count < vocabulary.n_tokens * FREQUENT_SHARE)
