@@ -2,11 +2,14 @@
 
 A page's block elements are its lines. Text in menus, page headers and footers,
 sidebars, notices, adverts, forms, scripts, styles and reader comments does not
-count, going by element names, roles and class names; where a page marks its
-article, neither does text outside. The lengths of what is left are summed over
-windows of lines: the text starts at the surge, the first line from which a window
-holds enough, and ends at the dive, the last line up to which one does. All counted
-lines between them are kept, short ones too.
+count, going by element names, roles and class names. The lengths of what is left are summed
+over windows of lines: the text starts at the surge, the first line from which a window
+holds enough, and ends at the dive, the last line up to which one does. Short lines
+beside them, such as a headline, belong to the text as far as no uncounted text stands between.
+All counted lines from its start to its end are kept.
+
+Where a page marks its article, text outside does not count either, and each line of
+the article counts in full, so surge and dive are its first and last line.
 
 A null, empty or wholly uncounted page has an empty text. Unclosed elements end with
 what contains them. A page with little text is measured by its own fullest window.
@@ -41,7 +44,7 @@ SKIPPED_ELEMENTS = frozenset(
 )
 #: Roles that say the same of any element.
 SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-#: Words in class names and ids that do.
+#: Words in class names and ids that do, unless other words stand beside them.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo"
@@ -49,15 +52,29 @@ SKIPPED_NAMES = frozenset(
     " widget widgets".split()
 )
 
+#: Words that only say where or of what kind such an element is.
+PLACING_NAMES = frozenset(
+    "area bar block bottom box button buttons container form inner left link links list main outer page panel post posts"
+    " right section site text top wrap wrapper".split()
+)
+
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def is_skipped_name(name: str) -> bool:
+    """Whether a class name or id as a whole names what is skipped: ``share-buttons`` does, ``market-share`` doesn't."""
+    words = {word.lower() for word in _NAME_WORDS.findall(name)}
+    return not words.isdisjoint(SKIPPED_NAMES) and words <= SKIPPED_NAMES | PLACING_NAMES
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page that count: their text, and whether they are in its article."""
+    """Collects the lines of a page that count: their text, whether they are in its article, and whether
+    uncounted text stands before them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, bool, bool]] = []
+        self._after_skipped = False
         self._text: list[str] = []
         self._open: list[tuple[str, bool, bool]] = []  # element, skipped, in an article
 
@@ -67,7 +84,8 @@ class PageLines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._inside()[1]))
+            self.lines.append((text, self._inside()[1], self._after_skipped))
+            self._after_skipped = False
         self._text = []
 
     def _close(self, element: str) -> None:
@@ -98,9 +116,7 @@ class PageLines(HTMLParser):
         if tag in ("html", "body", "article", "main"):
             return False
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        return (attributes.get("role") or "").lower() in SKIPPED_ROLES or any(
-            word.lower() in SKIPPED_NAMES for word in _NAME_WORDS.findall(names)
-        )
+        return (attributes.get("role") or "").lower() in SKIPPED_ROLES or any(map(is_skipped_name, names.split()))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -115,6 +131,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._inside()[0]:
             self._text.append(data)
+        elif data.strip():
+            self._after_skipped = True
 
     def close(self) -> None:
         super().close()
@@ -136,15 +154,23 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html or "")
     page.close()
-    if any(article for _, article in page.lines):
+    if any(article for _, article, _ in page.lines):
         # The page says itself what belongs to the article, so each of those lines counts in full.
-        lines = [text for text, article in page.lines if article]
-        lengths = [max(len(text), WINDOW_CHARACTERS) for text in lines]
+        lines = [text for text, article, _ in page.lines if article]
+        surge, dive = between_surge_and_dive([max(len(text), WINDOW_CHARACTERS) for text in lines])
     else:
-        lines = [text for text, _ in page.lines]
-        lengths = [len(text) for text in lines]
-    surge, dive = between_surge_and_dive(lengths)
-    return "\n\n".join(lines[surge:dive])
+        # Uncounted text is an empty line.
+        lines = [line for text, _, after_skipped in page.lines for line in ([""] * after_skipped + [text])]
+        surge, dive = between_surge_and_dive([len(text) for text in lines])
+        while surge < dive and not lines[surge]:
+            surge += 1
+        while surge < dive and not lines[dive - 1]:
+            dive -= 1
+        while surge and lines[surge - 1]:
+            surge -= 1
+        while dive < len(lines) and lines[dive]:
+            dive += 1
+    return "\n\n".join(filter(None, lines[surge:dive]))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

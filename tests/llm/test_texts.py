@@ -204,6 +204,17 @@ def test_main_text():
     assert [main_text(html) for html in (None, "", "<nav>x</nav>", "a  b")] == ["", "", "", "a b"]
 
 
+def test_main_text_of_pages_without_an_article():
+    long = "This paragraph is long enough to hold the text of a page, as its two neighbours are not."
+    page = (
+        f"<body><div>My site</div><nav>Home</nav><h1>Headline</h1><p>Short.</p><p>Shorter.</p><div>{long}</div><p class='market-share'>Half."
+        f"</p><div class='share-buttons'>Share</div><p>{long}</p><p>End.</p><footer>Terms</footer><div>Powered by hand</div></body>"
+    )
+    assert main_text(page).split("\n\n") == ["Headline", "Short.", "Shorter.", long, "Half.", long, "End."]
+    assert main_text("<h1>Head</h1><p>One.</p><p>Two.</p>") == "Head\n\nOne.\n\nTwo."
+    assert main_text(f"<article><p class='market-share'>Half.</p><p>{long}</p><div id='siteComments'>Nice</div></article>") == f"Half.\n\n{long}"
+
+
 def test_super_minhash_estimates_similarity():
     from amity.llm.super_minhash import signatures
 
