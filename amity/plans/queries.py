@@ -560,3 +560,11 @@ def nightly_top_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     store = new_work_dir(spark, "nightly_top_pairs")
     nightly.refresh(spark, I.spread(T.friend_lines(spark, base_dir)), store, TOP_K)
     return nightly.rankings(spark, store, TOP_K)
+
+
+def connection_paths_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each requested pair, friends or strangers, a shortest chain of friends that links them."""
+    from amity.operators import connections as CN
+
+    asked = RQ.requested_pairs(RQ.normalized_requests(T.pair_requests(spark, base_dir)))
+    return CN.connection_paths(asked, D.two_sided_edges(I.load_graph(spark, base_dir).pairs))
