@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from amity.functions.text_rules import id_value
+from amity.operators import pairs as P
+from amity.plans import inputs as I
 from amity.plans import jobs as J
 from amity.sources import tables as T
 from amity.streaming import jobs as S
@@ -111,3 +113,10 @@ def test_tables_are_written_with_their_quarantine(spark, scratch_dir):
     assert [r.line for r in spark.read.parquet(f"{scratch_dir}/rejects").collect()] == ["one\t2"]
     assert spark.read.parquet(f"{scratch_dir}/profiles").count() == 0
     assert spark.read.parquet(f"{scratch_dir}/bad_profiles").count() == 2
+
+
+def test_edges_are_not_broadcast_by_their_estimated_size(spark, data_root):
+    """The optimizer underestimates saved tables, so only measured sizes may decide."""
+    graph = I.load_graph(spark, os.path.join(data_root, "sf0.1"))
+    plan = P.mutual_friend_counts(graph.edges, graph.pairs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
