@@ -568,3 +568,10 @@ def connection_paths_for_requests(spark: SparkSession, base_dir: str) -> DataFra
 
     asked = RQ.requested_pairs(RQ.normalized_requests(T.pair_requests(spark, base_dir)))
     return CN.connection_paths(asked, D.two_sided_edges(I.load_graph(spark, base_dir).pairs))
+
+
+def announcement_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten accounts whose audiences together reach many users."""
+    from amity.operators import audiences as AU
+
+    return AU.announcement_seeds(I.load_graph(spark, base_dir).edges, TOP_K)
