@@ -26,32 +26,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amity.llm.saved import in_short_batches
+from amity.llm.saved import in_short_batches, mark_if_small, save
 from amity.llm.word_arrays import Texts, text_blocks
 
 UNKNOWN = "und"
 DIMENSIONS = 512
-#: Prototypes are learned from about so many texts of each language, picked by a hash of their id,
-#: and of so many languages, the most frequent ones.
+#: Prototypes are learned from about so many texts of each language, picked by a hash of their id.
 SAMPLE_TEXTS = 4000
-MOST_LANGUAGES = 1000
+
+#: A text is in none of the languages if its score lies so many standard deviations below the mean of labelled texts
+#: of its language and length. Lengths are compared by powers of two; fewer labelled texts than this reject nothing.
+UNUSUAL_DEVIATIONS = 5
+LEAST_TEXTS = 30
 
 _SPACE = 0x20
 _TEXTS_AT_ONCE = 256
 
 
 @cache
-def _letters() -> np.ndarray:
-    """For each code point its lower-case letter, or a space if it is no letter."""
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point its lower-case letter, or a space if it is neither letter nor accent; and whether it is a letter."""
     table = np.full(sys.maxunicode + 1, _SPACE, dtype=np.uint32)
+    is_letter = np.zeros(sys.maxunicode + 1, dtype=bool)
     for code in range(sys.maxunicode + 1):
         letter = chr(code)
         if letter.isalpha():
             lower = letter.lower()
             table[code] = ord(lower) if len(lower) == 1 else code
+            is_letter[code] = True
         elif unicodedata.combining(letter):
             table[code] = code
-    return table
+    return table, is_letter
 
 
 @cache
@@ -66,9 +71,11 @@ def _profiles(texts: Texts) -> np.ndarray:
     profiles = np.zeros((n, DIMENSIONS), dtype=np.float32)
     characters = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
     codes = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), "<u4")
-    letters = _letters()[codes]
+    table, is_letter = _letters()
+    letters, counted = table[codes], np.concatenate([[0], np.cumsum(is_letter[codes])])
     # One space before and after each text, none beside another.
     bounds = characters[texts.bounds]
+    unlettered = np.diff(counted[bounds]) == 0
     letters = np.insert(letters, bounds, _SPACE)
     owner = np.repeat(np.arange(n + 1), np.diff(bounds + np.arange(n + 1), prepend=-1))
     kept = np.ones(len(letters), dtype=bool)
@@ -91,6 +98,7 @@ def _profiles(texts: Texts) -> np.ndarray:
         rows = min(_TEXTS_AT_ONCE, n - first)
         counts = np.bincount((owner[a:b] - first) * len(found) + which[a:b], minlength=rows * len(found))
         profiles[first : first + rows] = counts.reshape(rows, -1).astype(np.float32) @ bound
+    profiles[unlettered] = 0
     return profiles
 
 
@@ -139,14 +147,16 @@ class LanguageModel(NamedTuple):
         return predict(text)
 
 
+def _sample(labelled: DataFrame, sample_texts: int) -> DataFrame:
+    """About so many labelled texts of each language: text, lang."""
+    labelled = in_short_batches(labelled.select("doc_id", "text", "lang")).filter("lang is not null")
+    counts = save(labelled.groupBy("lang").agg(F.count("*").alias("texts")), "languages")
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < sample_texts / F.col("texts") * (1 << 30)
+    return labelled.join(mark_if_small(counts), "lang").filter(picked).select("text", "lang")
+
+
 def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """Prototypes of the languages in ``labelled`` (doc_id, text, lang)."""
-    labelled = in_short_batches(labelled.select("doc_id", "text", "lang")).filter("lang is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    if not counts:
-        return LanguageModel([], np.zeros((0, DIMENSIONS), dtype=np.float32))
-    share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], sample_texts / row["count"])])
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -163,9 +173,29 @@ def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> La
             names=["lang", "profile"],
         )
 
-    sums = labelled.filter(picked).select("text", "lang").mapInArrow(add_up, "lang string, profile array<double>")
+    sums = _sample(labelled, sample_texts).mapInArrow(add_up, "lang string, profile array<double>")
     sums = sums.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
     rows = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "sum"))).alias("sums")).collect()
+    if not rows:
+        return LanguageModel([], np.zeros((0, DIMENSIONS), dtype=np.float32))
     rows.sort(key=lambda row: row["lang"])
     prototypes = np.array([[x["sum"] for x in row["sums"]] for row in rows]).reshape(len(rows), -1)
     return LanguageModel([row["lang"] for row in rows], _unit(prototypes).astype(np.float32))
+
+
+def keep_known_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """Keep documents (doc_id, text, lang and any others) in a language that the labels among them teach.
+
+    Texts without letters go, and those that are far less like their nearest language than its labelled texts
+    of that length are. Without any label every document goes.
+    """
+    model = learn_languages(docs, sample_texts)
+    length = F.floor(F.log2(F.greatest(F.length("text"), F.lit(1)))).alias("length")
+    usual = _sample(docs, sample_texts).select(model.predict(F.col("text")).alias("found"), length)
+    lowest = F.avg("found.score") - UNUSUAL_DEVIATIONS * F.stddev("found.score")
+    usual = usual.groupBy(F.col("found.lang").alias("lang"), "length").agg(lowest.alias("lowest"), F.count("*").alias("texts"))
+    usual = save(usual.filter(F.col("texts") >= LEAST_TEXTS).drop("texts"), "usual_scores")
+    found = in_short_batches(docs).select(F.struct("*").alias("doc"), model.predict(F.col("text")).alias("found"), length)
+    found = found.select("doc", "found.lang", "found.score", "length").filter(F.col("lang") != UNKNOWN)
+    found = found.join(mark_if_small(usual), ["lang", "length"], "left")
+    return found.filter(F.col("lowest").isNull() | (F.col("score") >= F.col("lowest"))).select("doc.*")

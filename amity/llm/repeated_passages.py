@@ -194,10 +194,10 @@ def kept_words(text: Column, whole: Column, stretches: Column) -> Column:
     return cut(text, whole, stretches)
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with a struct ``passages``: what ``kept_words`` says of its text."""
+def remove_repeated_passages(docs: DataFrame, result: str = "passages") -> DataFrame:
+    """Every row of ``docs`` with a struct named ``result``: what ``kept_words`` says of its text."""
     repeated = save(repeated_stretches(docs), "repeated_stretches")
     marks = repeated.select(F.col("doc_id").alias("_marked_id"), F.col("whole").alias("_whole"), F.col("stretches").alias("_cut"))
     joined = docs.join(mark_if_small(marks, "_cut"), docs["doc_id"] == F.col("_marked_id"), "left")
     passages = kept_words(docs["text"], F.coalesce("_whole", F.lit(False)), F.col("_cut"))
-    return joined.select(*[docs[name] for name in docs.columns], passages.alias("passages"))
+    return joined.select(*[docs[name] for name in docs.columns], passages.alias(result))
