@@ -43,6 +43,24 @@ TEMPLATES = {
     " public license as published by the free software foundation": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted provided that"
     " the following conditions are met": "bsd",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of"
+    " the software": "mit",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on"
+    " an as is basis": "apache",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+    " products derived from this software without specific prior written permission": "bsd",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
+    " granted": "isc",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
+    " accompanying documentation covered by this license": "boost",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held liable"
+    " for any damages arising from the use of this software": "zlib",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "has waived all copyright and related or neighboring rights to this work": "cc0",
     "licensed under cc by": "cc",
     "this work is licensed under a creative commons attribution": "cc",
 }

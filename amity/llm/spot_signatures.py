@@ -2,7 +2,9 @@
 
 Common words are spread evenly over running text, but rare in menus and lists. Each
 of them is an anchor: the next two words that are not common form a signature. So do the
-first two of a text. The set of all signatures is the text's fingerprint.
+first two of a text. Where no common word is near, as in other languages or in lists, a word
+is an anchor itself if its hash is smaller than those of the words beside it. The set of
+all signatures is the text's fingerprint.
 
 Fingerprints are compared by Jaccard similarity. The sizes of two sets already limit
 how similar they can be, so sets are sorted into classes by size, and only sets of the
@@ -49,7 +51,10 @@ def fingerprint(text: Column) -> Column:
     def signatures(words: Column) -> Column:
         word = lambda w: F.ltrim(w, F.lit("."))
         # The last part is what follows the last word: nothing, or points.
-        anchored = lambda w, i: w.startswith(".") & (i < F.size(words) - 1)
+        follows = lambda w, i: w.startswith(".") & (i < F.size(words) - 1)
+        apart = lambda w, other: ~other.startswith(".") & (F.xxhash64(w) < F.xxhash64(other))
+        lowest = lambda w, i: ~w.startswith(".") & apart(w, F.get(words, i - 1)) & apart(w, F.get(words, i + 1))
+        anchored = lambda w, i: follows(w, i) | ((i < F.size(words) - 1) & lowest(w, i))
         both = lambda w, i: F.when(anchored(w, i), F.xxhash64(word(w), word(F.get(words, i + 1))))
         return F.when(F.size(words) > 1, F.array_distinct(F.array_compact(F.transform(words, both))))
 
