@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
+
+from amity.operators import neighbourhood as NB
 from amity.operators import pairs as P
+from amity.operators import recommendations as RC
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +32,28 @@ def edges(spark, listed):
     return spark.createDataFrame([(u, v) for u in listed for v in listed[u]], "user_id long, friend_id long")
 
 
+def _best(listed: dict[int, set[int]], most: int) -> set[tuple[int, int, int, int]]:
+    """The three best recommendations of each user through friends with at most ``most`` friends."""
+    friends = {u: {v for v in listed[u] if u in listed[v]} for u in listed}
+    rows = set()
+    for u in listed:
+        strangers = [c for c in listed if c != u and c not in listed[u] and u not in listed[c]]
+        scores = {c: sum(len(friends[w]) <= most for w in friends[u] & friends[c]) for c in strangers}
+        ranked = sorted((-n, c) for c, n in scores.items() if n)[:3]
+        rows |= {(u, rank, c, -n) for rank, (n, c) in enumerate(ranked, 1)}
+    return rows
+
+
+@pytest.mark.parametrize("busy", [9, 5000])
+def test_recommendations(spark, listed, edges, monkeypatch, busy):
+    monkeypatch.setattr(NB, "BUSY_DEGREE", busy)
+    pairs = P.friend_pairs(edges)
+    columns = ["user_id", "rank", "candidate_id", "score"]
+    rows = lambda table: {tuple(row) for row in table.select(*columns).collect()}
+    assert rows(NB.friend_recommendations(pairs, k=3, max_via=20)) == _best(listed, 20)
+    assert rows(RC.exact_recommendations(pairs, k=3, hot_degree=12)) == _best(listed, 100)
+
+
 @pytest.mark.parametrize("long", [9, 1000])
 def test_mutual_friends(spark, listed, edges, monkeypatch, long):
     monkeypatch.setattr(P, "LONG_LIST", long)
@@ -34,3 +61,13 @@ def test_mutual_friends(spark, listed, edges, monkeypatch, long):
     pairs = [(a, b) for a, b in combinations(sorted(listed), 2) if a in listed[b] or b in listed[a]]
     both = {(a, b) for a, b in pairs if a in listed[b] and b in listed[a]}
     assert got == {(a, b): sorted(listed[a] & listed[b]) if (a, b) in both else [] for a, b in pairs}
+
+
+def test_ids_are_counted_where_their_lists_arrive(spark):
+    """Only the rows of busy users are sent one by one."""
+    offers = spark.createDataFrame([(1, [2, 3]), (1, [1, 3]), (4, [5])], "user_id long, ids array<long>")
+    busy = spark.createDataFrame([(4, True)], "user_id long, busy boolean")
+    counts = NB.for_each_user(offers, busy, 5, lambda rows: rows.groupBy("user_id", "id").agg(F.count("*").alias("n")))
+    assert {tuple(row) for row in counts.collect()} == {(1, 2, 1), (1, 3, 2), (4, 5, 1)}
+    plan = counts._jdf.queryExecution().sparkPlan().toString() + counts._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"Exchange hashpartitioning\(user_id#\d+L, id#\d+L", plan))) == 1
