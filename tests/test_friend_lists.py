@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from amity.operators import adjacency as A
 from amity.operators import neighbourhood as NB
 from amity.operators import pairs as P
 from amity.operators import recommendations as RC
@@ -54,6 +55,14 @@ def test_recommendations(spark, listed, edges, monkeypatch, busy):
     assert rows(RC.exact_recommendations(pairs, k=3, hot_degree=12)) == _best(listed, 100)
 
 
+@pytest.mark.parametrize(("busy", "hot"), [(9, 12), (5000, 12), (5000, 1000)])
+def test_second_degree(spark, listed, edges, monkeypatch, busy, hot):
+    monkeypatch.setattr(NB, "BUSY_DEGREE", busy)
+    got = NB.second_degree_counts(A.with_lister_degree(edges), hot_degree=hot, max_hot=2).collect()
+    want = {u: len(set().union(*(listed[w] for w in listed[u])) - listed[u] - {u}) for u in listed}
+    assert {row.user_id: row.second_degree for row in got} == want
+
+
 @pytest.mark.parametrize("long", [9, 1000])
 def test_mutual_friends(spark, listed, edges, monkeypatch, long):
     monkeypatch.setattr(P, "LONG_LIST", long)
