@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from amity.operators import adjacency as A
+from amity.operators import learning as L
 from amity.operators import neighbourhood as NB
 from amity.operators import pairs as P
 from amity.operators import recommendations as RC
@@ -52,6 +53,7 @@ def test_recommendations(spark, listed, edges, monkeypatch, busy):
     columns = ["user_id", "rank", "candidate_id", "score"]
     rows = lambda table: {tuple(row) for row in table.select(*columns).collect()}
     assert rows(NB.friend_recommendations(pairs, k=3, max_via=20)) == _best(listed, 20)
+    assert rows(L.link_scores(pairs, k=3, max_via=20)) == _best(listed, 20)
     assert rows(RC.exact_recommendations(pairs, k=3, hot_degree=12)) == _best(listed, 100)
 
 
