@@ -31,8 +31,6 @@ from amity.llm.word_arrays import Texts, text_blocks
 
 UNKNOWN = "und"
 DIMENSIONS = 512
-#: Prototypes are learned from about so many texts of each language, picked by a hash of their id.
-SAMPLE_TEXTS = 4000
 
 #: A text is in none of the languages if its score lies so many standard deviations below the mean of labelled texts
 #: of its language and length. Lengths are compared by powers of two; fewer labelled texts than this reject nothing.
@@ -147,15 +145,7 @@ class LanguageModel(NamedTuple):
         return predict(text)
 
 
-def _sample(labelled: DataFrame, sample_texts: int) -> DataFrame:
-    """About so many labelled texts of each language: text, lang."""
-    labelled = in_short_batches(labelled.select("doc_id", "text", "lang")).filter("lang is not null")
-    counts = save(labelled.groupBy("lang").agg(F.count("*").alias("texts")), "languages")
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < sample_texts / F.col("texts") * (1 << 30)
-    return labelled.join(mark_if_small(counts), "lang").filter(picked).select("text", "lang")
-
-
-def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
+def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Prototypes of the languages in ``labelled`` (doc_id, text, lang)."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +163,8 @@ def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> La
             names=["lang", "profile"],
         )
 
-    sums = _sample(labelled, sample_texts).mapInArrow(add_up, "lang string, profile array<double>")
+    taught = in_short_batches(labelled.select("text", "lang")).filter("lang is not null")
+    sums = taught.mapInArrow(add_up, "lang string, profile array<double>")
     sums = sums.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
     rows = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "sum"))).alias("sums")).collect()
     if not rows:
@@ -183,19 +174,18 @@ def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> La
     return LanguageModel([row["lang"] for row in rows], _unit(prototypes).astype(np.float32))
 
 
-def keep_known_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+def keep_known_languages(docs: DataFrame) -> DataFrame:
     """Keep documents (doc_id, text, lang and any others) in a language that the labels among them teach.
 
     Texts without letters go, and those that are far less like their nearest language than its labelled texts
     of that length are. Without any label every document goes.
     """
-    model = learn_languages(docs, sample_texts)
+    model = learn_languages(docs)
     length = F.floor(F.log2(F.greatest(F.length("text"), F.lit(1)))).alias("length")
-    usual = _sample(docs, sample_texts).select(model.predict(F.col("text")).alias("found"), length)
-    lowest = F.avg("found.score") - UNUSUAL_DEVIATIONS * F.stddev("found.score")
-    usual = usual.groupBy(F.col("found.lang").alias("lang"), "length").agg(lowest.alias("lowest"), F.count("*").alias("texts"))
-    usual = save(usual.filter(F.col("texts") >= LEAST_TEXTS).drop("texts"), "usual_scores")
     found = in_short_batches(docs).select(F.struct("*").alias("doc"), model.predict(F.col("text")).alias("found"), length)
-    found = found.select("doc", "found.lang", "found.score", "length").filter(F.col("lang") != UNKNOWN)
-    found = found.join(mark_if_small(usual), ["lang", "length"], "left")
+    found = save(found.select("doc", "found.lang", "found.score", "length"), "scored_texts")
+    lowest = F.avg("score") - UNUSUAL_DEVIATIONS * F.stddev("score")
+    usual = found.filter("doc.lang is not null").groupBy("lang", "length").agg(lowest.alias("lowest"), F.count("*").alias("texts"))
+    usual = save(usual.filter(F.col("texts") >= LEAST_TEXTS).drop("texts"), "usual_scores")
+    found = found.filter(F.col("lang") != UNKNOWN).join(mark_if_small(usual), ["lang", "length"], "left")
     return found.filter(F.col("lowest").isNull() | (F.col("score") >= F.col("lowest"))).select("doc.*")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as stages
+from amity.llm.language_id import learn_languages
 
 WORDS = {
     "en": "the house and water with them there which other through thought where every morning children weather",
@@ -38,6 +39,16 @@ def test_texts_in_no_taught_language_go(spark, docs):
     assert stages.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == 0
 
 
+def test_languages_are_learned_from_every_label(spark):
+    """One text among thousands of a language counts as much as any other."""
+    rows = [(i, "aaa bbb", "x") for i in range(9000)] + [(9000, "ccc ddd", "x"), (9001, "eee", "y")]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    without = learn_languages(spark.createDataFrame(rows[:9000] + rows[9001:], "doc_id long, text string, lang string"))
+    assert model.languages == ["x", "y"]
+    assert abs(model.prototypes[0] - without.prototypes[0]).max() > 1e-6
+    assert (model.prototypes[1] == without.prototypes[1]).all()
+
+
 def test_one_of_each_group_of_near_copies_stays(spark, docs):
     copies = docs.filter("doc_id < 10").withColumns({"doc_id": F.col("doc_id") + 100, "text": F.concat("text", F.lit(" end"))})
     kept = stages.without_near_duplicates(spark, docs.union(copies), "")
