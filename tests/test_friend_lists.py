@@ -14,6 +14,7 @@ from amity.operators import learning as L
 from amity.operators import neighbourhood as NB
 from amity.operators import pairs as P
 from amity.operators import recommendations as RC
+from amity.plans.kept_counts import KeptCounts
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,17 @@ def test_mutual_friends(spark, listed, edges, monkeypatch, long):
     assert got == {(a, b): sorted(listed[a] & listed[b]) if (a, b) in both else [] for a, b in pairs}
 
 
+@pytest.mark.parametrize("long", [9, 1000])
+def test_kept_counts(spark, listed, edges, monkeypatch, tmp_path, long):
+    monkeypatch.setattr(P, "LONG_LIST", long)
+    kept = KeptCounts(str(tmp_path))
+    for step in (0, 1):
+        kept.take_in(edges.where(F.col("friend_id") % 2 == step).withColumn("step", F.lit(step).cast("long")), step)
+    got = {(row.user_a, row.user_b): row.mutual_count for row in kept.counts(spark).collect()}
+    pairs = [(a, b) for a, b in combinations(sorted(listed), 2) if a in listed[b] or b in listed[a]]
+    assert got == {(a, b): len(listed[a] & listed[b]) if a in listed[b] and b in listed[a] else 0 for a, b in pairs}
+
+
 def test_ids_are_counted_where_their_lists_arrive(spark):
     """Only the rows of busy users are sent one by one."""
     offers = spark.createDataFrame([(1, [2, 3]), (1, [1, 3]), (4, [5])], "user_id long, ids array<long>")
