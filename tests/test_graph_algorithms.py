@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 import brute_force as B
+from amity.operators import approximate as AP
 from amity.operators import graph_algorithms as GA
 from amity.plans import queries as Q
 from test_against_sql import folder_path
@@ -117,6 +118,16 @@ def test_similar_users_misses_no_pair(spark, graph):
     assert all(abs(v - exact[p]) <= 1e-9 for p, v in got.items())
 
 
+def test_users_who_share_one_rare_friend_are_not_compared(spark):
+    """Only lists that may be similar are compared in full."""
+    apart = [(user, 100 * user + i, 10) for user in range(1, 41) for i in range(9)] + [(user, 5, 10) for user in range(1, 41)]
+    alike = [(user, 9000 + i, 10) for user in (50, 51) for i in range(10)]
+    eligible = spark.createDataFrame(apart + alike, "user_id long, friend_id long, degree long")
+    found = {tuple(r) for r in AP.similar_candidates(eligible, 0.6).collect()}
+    assert (50, 51) in found
+    assert len(found) < 10
+
+
 def test_long_chain_is_followed_to_its_end(spark):
     """Components, hops and cores of a chain that takes many rounds."""
     chain = [(i, i + 1) for i in range(1, 31)]
