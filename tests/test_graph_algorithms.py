@@ -135,3 +135,18 @@ def test_long_chain_is_followed_to_its_end(spark):
     assert {r.component_id for r in GA.connected_components(edges).collect()} == {1}
     assert {r.user_id: r.hops for r in GA.hops_from(edges, 1).collect()} == {i: i - 1 for i in range(1, 32)}
     assert {r.core for r in GA.core_numbers(edges).collect()} == {1}
+
+
+def test_late_rounds_of_cores_look_at_few_nodes(spark, monkeypatch):
+    """A chain settles from its ends: each round only asks the next nodes."""
+    asked = []
+    fallen = GA._fallen
+
+    def counted(links, cores):
+        asked.append(links.select("user_id").distinct().count())
+        return fallen(links, cores)
+
+    monkeypatch.setattr(GA, "_fallen", counted)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 21)], "user_id long, friend_id long")
+    assert {r.core for r in GA.core_numbers(edges).collect()} == {1}
+    assert asked[0] == 21 and max(asked[1:]) == 2
