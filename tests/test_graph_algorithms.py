@@ -150,3 +150,20 @@ def test_late_rounds_of_cores_look_at_few_nodes(spark, monkeypatch):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 21)], "user_id long, friend_id long")
     assert {r.core for r in GA.core_numbers(edges).collect()} == {1}
     assert asked[0] == 21 and max(asked[1:]) == 2
+
+
+def test_a_rank_round_works_on_users_not_listings(spark, monkeypatch):
+    """Twenty users who all list each other have 380 listings, but twenty lists."""
+    rows = []
+    save = GA._save
+
+    def counted(table):
+        saved = save(table)
+        rows.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(GA, "_save", counted)
+    everyone = [(a, b) for a in range(20) for b in range(20) if a != b]
+    ranks = GA.pagerank(spark.createDataFrame(everyone, "user_id long, friend_id long"), rounds=2).collect()
+    assert [r.rank for r in ranks] == pytest.approx([0.05] * 20)
+    assert max(rows) == 20
