@@ -11,6 +11,7 @@ import pytest
 import brute_force as B
 from amity.operators import approximate as AP
 from amity.operators import graph_algorithms as GA
+from amity.plans import inputs as I
 from amity.plans import queries as Q
 from test_against_sql import folder_path
 
@@ -167,3 +168,10 @@ def test_a_rank_round_works_on_users_not_listings(spark, monkeypatch):
     ranks = GA.pagerank(spark.createDataFrame(everyone, "user_id long, friend_id long"), rounds=2).collect()
     assert [r.rank for r in ranks] == pytest.approx([0.05] * 20)
     assert max(rows) == 20
+
+
+def test_a_batch_of_requests_reads_the_listings_it_asks_for(spark):
+    """The lists of other users play no part in an answer."""
+    edges = spark.createDataFrame([(1, 2, 2), (1, 3, 2), (2, 1, 1), (3, 1, 2), (3, 4, 2)], "user_id long, friend_id long, degree long")
+    asked = I.listings_of_requested(I.Graph(edges), spark.createDataFrame([(1, 2)], "user_lo long, user_hi long"))
+    assert {tuple(r) for r in asked.edges.collect()} == {(1, 2), (1, 3), (2, 1)}
