@@ -72,7 +72,22 @@ def test_mutual_friends(spark, listed, edges, monkeypatch, long):
     got = {(row.user_a, row.user_b): row.mutual_friends for row in P.mutual_friend_lists(edges).collect()}
     pairs = [(a, b) for a, b in combinations(sorted(listed), 2) if a in listed[b] or b in listed[a]]
     both = {(a, b) for a, b in pairs if a in listed[b] and b in listed[a]}
-    assert got == {(a, b): sorted(listed[a] & listed[b]) if (a, b) in both else [] for a, b in pairs}
+    want = {(a, b): sorted(listed[a] & listed[b]) if (a, b) in both else [] for a, b in pairs}
+    assert got == want
+
+    # All pairs at once.
+    every = P.friend_pairs(edges)
+    assert {(row.user_a, row.user_b): row.mutual_friends for row in P.all_mutual_friend_lists(every).collect()} == want
+    counts = {(row.user_a, row.user_b): row.mutual_count for row in P.all_mutual_friend_counts(every).collect()}
+    assert counts == {pair: len(friends) for pair, friends in want.items()}
+
+
+def test_friends_of_all_pairs_are_told_once(spark):
+    """In a circle of five friends each tells those after it about the rest: ten ids, not three for each of ten pairs."""
+    circle = spark.createDataFrame([(u, v) for u in range(5) for v in range(5) if u != v], "user_id long, friend_id long")
+    trios = P._trios(P.friend_pairs(circle))
+    assert {row[:3] for row in trios.collect()} == set(combinations(range(5), 3))
+    assert trios.count() == 10
 
 
 @pytest.mark.parametrize("long", [9, 1000])
