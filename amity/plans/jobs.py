@@ -129,8 +129,8 @@ def top_mutual_pairs_stages(
     finished = finished_stage(spark, stage)
     if not finished:
         finished = new_attempt(stage)
-        graph = I.graph_from_lines(T.read_lines(spark, friend_lines_path, text_input))
-        write_pair_counts(P.mutual_friend_counts(graph.edges, graph.pairs), finished)
+        pairs = I.pairs_from_lines(T.read_lines(spark, friend_lines_path, text_input))
+        write_pair_counts(P.all_mutual_friend_counts(pairs), finished)
     return rank_saved_pair_counts(spark, finished, k)
 
 
@@ -275,8 +275,7 @@ def run_profiles_for_pair(
 
 def mutual_friends_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """Common friends of every friend pair, from a folder of adjacency text files."""
-    graph = I.graph_from_lines(T.read_text_lines(spark, folder, numbered=False))
-    return P.mutual_friend_lists(graph.edges, graph.pairs)
+    return P.all_mutual_friend_lists(I.pairs_from_lines(T.read_text_lines(spark, folder, numbered=False)))
 
 
 def run_mutual_friends_report(
@@ -287,8 +286,7 @@ def run_mutual_friends_report(
     ``friend_lines_path`` is a Parquet line table, or a folder of adjacency
     text files when ``text_input`` is set.
     """
-    graph = I.graph_from_lines(T.read_lines(spark, friend_lines_path, text_input))
-    lists = P.mutual_friend_lists(graph.edges, graph.pairs)
+    lists = P.all_mutual_friend_lists(I.pairs_from_lines(T.read_lines(spark, friend_lines_path, text_input)))
     REP.write_lines(REP.number_by_key(REP.mutual_list_line(lists)), output_dir)
     return lists
 
@@ -327,7 +325,7 @@ def run_all_reports(
     pairs = I.saved(P.restrict_pairs(graph.pairs, RQ.requested_pairs(RQ.normalized_requests(requests))))
     labels = P.mutual_friend_labels(graph.edges, profiles, pairs)
     labels = labels.select(F.concat_ws(",", "user_a", "user_b").alias("key"), REP.friend_labels_line().alias("line"))
-    counts = P.mutual_friend_counts(graph.edges, graph.pairs)
+    counts = P.all_mutual_friend_counts(graph.pairs)
     top = ranking.top_k(counts, k, [F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b")])
     youngest = FA.attach_addresses(youngest_friend_ranking(graph, profiles, as_of, k), profiles)
     reports = {
