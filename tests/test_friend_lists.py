@@ -14,6 +14,7 @@ from amity.operators import learning as L
 from amity.operators import neighbourhood as NB
 from amity.operators import pairs as P
 from amity.operators import recommendations as RC
+from amity.plans import kept_counts
 from amity.plans.kept_counts import KeptCounts
 
 
@@ -101,6 +102,16 @@ def test_kept_counts(spark, listed, edges, monkeypatch, tmp_path, long):
     assert got == {(a, b): len(listed[a] & listed[b]) if a in listed[b] and b in listed[a] else 0 for a, b in pairs}
 
 
+def test_first_listings_are_counted_as_a_whole_graph(spark, listed, edges, monkeypatch, tmp_path):
+    """No list is sent to each pair of its user, as it is for pairs that join a graph."""
+    monkeypatch.setattr(kept_counts, "_of_new_pairs", lambda *tables: pytest.fail("lists sent to pairs"))
+    kept = KeptCounts(str(tmp_path))
+    kept.take_in(edges.withColumn("step", F.lit(0).cast("long")), 0)
+    assert kept.counts(spark).agg(F.sum("mutual_count")).first()[0] == sum(
+        len(listed[a] & listed[b]) for a, b in combinations(sorted(listed), 2) if a in listed[b] and b in listed[a]
+    )
+
+
 def test_ids_are_counted_where_their_lists_arrive(spark):
     """Only the rows of busy users are sent one by one."""
     offers = spark.createDataFrame([(1, [2, 3]), (1, [1, 3]), (4, [5])], "user_id long, ids array<long>")
