@@ -45,3 +45,21 @@ def test_chains_for_requests(spark, data_root):
         "SELECT DISTINCT least(user_a, user_b), greatest(user_a, user_b) FROM pair_requests WHERE user_a <> user_b"
     ).fetchall()
     _check(Q.connection_paths_for_requests(spark, base).collect(), B.two_sided(lists), set(asked))
+
+
+def test_only_pairs_that_may_be_linked_are_searched(spark, monkeypatch):
+    """A search for a chain that cannot exist would walk through the whole network."""
+    searched = []
+    around = CN._around_hubs
+
+    def recorded(pairs, *args):
+        searched.extend((r.user_a, r.user_b) for r in pairs.collect())
+        return around(pairs, *args)
+
+    monkeypatch.setattr(CN, "_around_hubs", recorded)
+    edges = [(0, i) for i in range(1, 6)] + [(10, 11), (11, 12)]
+    friends = spark.createDataFrame(edges + [(b, a) for a, b in edges], "user_id long, friend_id long")
+    asked = spark.createDataFrame([(1, 2), (1, 10), (3, 99), (10, 12)], "user_a long, user_b long")
+    rows = CN.connection_paths(asked, friends, 1).collect()
+    assert {(r.user_a, r.user_b): r.path for r in rows} == {(1, 2): [1, 0, 2], (1, 10): None, (3, 99): None, (10, 12): [10, 11, 12]}
+    assert searched == [(10, 12)]
