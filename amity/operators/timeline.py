@@ -20,6 +20,8 @@ def listing_days(lines: DataFrame) -> DataFrame:
     """``user_id, friend_id, day``: the first day of every listing."""
     listed = A.listed_ids(lines, "src_file").where(~F.col("friend_id").eqNullSafe(F.col("user_id")))
     dated = listed.select("user_id", "friend_id", R.file_date(F.col("src_file")).alias("day"))
+    # Sent as they are: hardly any listing repeats within a task, and to find that out it would have to hold all of its own.
+    dated = dated.repartition("user_id", "friend_id")
     return dated.groupBy("user_id", "friend_id").agg(F.min("day").alias("day")).where(F.col("day").isNotNull())
 
 
@@ -109,5 +111,6 @@ def friend_moves(history: DataFrame, listings: DataFrame) -> DataFrame:
     )
     moves = periods.where(F.col("place_before").isNotNull() & (F.col("place") != F.col("place_before")))
     moves = moves.withColumnRenamed("user_id", "friend_id").drop("place", "place_before")
-    told = listings.join(moves, "friend_id").where(F.col("day") <= F.col("moved"))
+    # Moves are few and kept at hand, so that listings, also those of a popular friend, need no order.
+    told = listings.join(moves.hint("shuffle_hash"), "friend_id").where(F.col("day") <= F.col("moved"))
     return told.select("user_id", "friend_id", F.col("moved").alias("day"), "from_city", "from_state", "to_city", "to_state")
